@@ -31,6 +31,7 @@ from skumargin.constants import (
     PNL_MEASURES,
     RECENT_DAYS_BACK,
 )
+from skumargin.functions import cells_sql as _q
 from skumargin.functions import money
 
 NS_PARTS = ("sales_amt", "extra_freight", "promo_rebate")
@@ -347,3 +348,138 @@ def new_sku_ramp(fact: DataFrame, days: int = 90) -> DataFrame:
         F.col("ns").cast("double").alias("net_sales_90d"),
         (F.date_add("first_sale", days - 1) <= end).alias("complete"),
     )
+
+
+# Reference SQL (DuckDB, over the raw sheet views), built from the same cell
+# rules; each constant states what the report above returns.
+
+
+_M = PNL_MEASURES
+_FACT = _q.SALES_FACT_SQL
+
+
+def _pnl_sql(rows_sql: str, keys: tuple[str, ...]) -> str:
+    k = ", ".join(keys)
+    sums = ", ".join("sum({0}) AS {0}".format(m) for m in _M)
+    dbl = ", ".join("CAST({0} AS DOUBLE) AS {0}".format(m) for m in _M)
+    ns = "(sales_amt + extra_freight - promo_rebate)"
+    return (
+        "WITH r AS ({rows}), p AS (SELECT {k}, coalesce(platform, '-') AS platform, {sums} FROM r GROUP BY ALL), "
+        "t AS (SELECT {k}, 'Grand Total' AS platform, {sums} FROM p GROUP BY ALL), "
+        "u AS (SELECT {k}, platform, false AS is_total, {ms}, CAST(rank() OVER (PARTITION BY {k} ORDER BY sales_amt DESC) AS INT) AS platform_rank FROM p "
+        "UNION ALL SELECT {k}, platform, true AS is_total, {ms}, CAST(NULL AS INT) AS platform_rank FROM t) "
+        "SELECT {k}, platform, is_total, {dbl}, CAST({ns} AS DOUBLE) AS net_sales, {sf} AS selling_fee_pct, {af} AS ads_fee_pct, "
+        "{rp} AS return_pct, {pm} AS profit_margin, {up} AS unit_price, platform_rank FROM u"
+    ).format(
+        rows=rows_sql,
+        k=k,
+        sums=sums,
+        ms=", ".join(_M),
+        dbl=dbl,
+        ns=ns,
+        sf=_q.RATIO("selling_fee", ns),
+        af=_q.RATIO("ads_fee", ns),
+        rp=_q.RATIO("(refund_amt + resend_amt)", ns),
+        pm=_q.RATIO("profit_incl_rn", ns),
+        up=_q.UNIT_PRICE("sales_amt", "sku_qty"),
+    )
+
+
+_PERIOD_ROWS_SQL = (
+    "SELECT f.*, 'lifetime' AS period FROM f "
+    "UNION ALL SELECT f.*, 'year' AS period FROM f JOIN a USING (sku) WHERE year(f.sale_date) = year(a.as_of) "
+    "UNION ALL SELECT f.*, 'recent' AS period FROM f JOIN a USING (sku) WHERE f.sale_date >= a.as_of - INTERVAL 30 DAY"
+)
+
+
+def _period_sql(periods: tuple[str, ...], with_period_column: bool) -> str:
+    keys = ("sku", "period")
+    inner = _pnl_sql(
+        "WITH f AS ({fact}), a AS (SELECT sku, max(sale_date) AS as_of FROM f GROUP BY sku) "
+        "SELECT * FROM ({rows}) WHERE period IN ({ps})".format(
+            fact=_FACT, rows=_PERIOD_ROWS_SQL, ps=", ".join("'{}'".format(p) for p in periods)
+        ),
+        keys,
+    )
+    cols = "sku, period, " if with_period_column else "sku, "
+    rest = ", ".join(PNL_COLUMNS)
+    return "SELECT {}{} FROM ({})".format(cols, rest, inner)
+
+
+PLATFORM_PNL_LIFETIME_SQL = _pnl_sql(_FACT, ("sku",))
+PLATFORM_PNL_RECENT_SQL = _period_sql((PERIOD_RECENT,), False)
+PLATFORM_PNL_YEAR_SQL = _period_sql((PERIOD_YEAR,), False)
+PERIOD_PLATFORM_PNL_SQL = _period_sql((PERIOD_RECENT, PERIOD_YEAR, PERIOD_LIFETIME), True)
+
+PERIOD_SUMMARY_SQL = (
+    "SELECT sku, period, CAST(sku_qty AS DOUBLE) AS qty, CAST(sales_amt AS DOUBLE) AS sales, "
+    "CAST(profit_incl_rn AS DOUBLE) AS profit, net_sales, profit_margin, CAST(ads_fee AS DOUBLE) AS ads_fee, "
+    "ads_fee_pct AS ads_fee_rate, unit_price FROM ({}) WHERE is_total"
+).format(PERIOD_PLATFORM_PNL_SQL)
+
+PERIOD_RANGES_SQL = (
+    "WITH f AS ({fact}), s AS (SELECT sku, min(sale_date) AS first, max(sale_date) AS as_of FROM f GROUP BY sku) "
+    "SELECT sku, 'recent' AS period, strftime(CAST(as_of - INTERVAL 30 DAY AS DATE), '%Y-%m-%d') || ' to ' || strftime(as_of, '%Y-%m-%d') AS label, "
+    "CAST(as_of - INTERVAL 30 DAY AS DATE) AS start_date, as_of AS end_date FROM s "
+    "UNION ALL SELECT sku, 'year', strftime(as_of, '%Y'), make_date(year(as_of), 1, 1), make_date(year(as_of), 12, 31) FROM s "
+    "UNION ALL SELECT sku, 'lifetime', 'Lifetime', first, as_of FROM s"
+).format(fact=_FACT)
+
+MONTHLY_TREND_SQL = (
+    "WITH f AS ({fact}), m AS (SELECT sku, strftime(sale_date, '%Y-%m') AS month, sum(sku_qty) AS qty, sum(sales_amt) AS sales, "
+    "sum(sales_amt + extra_freight - promo_rebate) AS net_sales, sum(profit_incl_rn) AS profit FROM f GROUP BY ALL), "
+    "r AS (SELECT *, row_number() OVER (PARTITION BY sku ORDER BY month DESC) AS n FROM m) "
+    "SELECT sku, month, CAST(qty AS DOUBLE) AS qty, CAST(sales AS DOUBLE) AS sales, CAST(net_sales AS DOUBLE) AS net_sales, "
+    "CAST(profit AS DOUBLE) AS profit, {pm} AS profit_margin FROM r WHERE n <= 18"
+).format(fact=_FACT, pm=_q.RATIO("profit", "net_sales"))
+
+SALES_DETAIL_SQL = (
+    "SELECT row_no, sku, sale_date, coalesce(platform, '') AS platform, {} FROM ({})"
+).format(", ".join("CAST({0} AS DOUBLE) AS {0}".format(m) for m in _M), _FACT)
+
+PLATFORM_MONTHLY_PNL_SQL = (
+    "WITH f AS ({fact}), g AS (SELECT strftime(sale_date, '%Y-%m') AS month, coalesce(platform, '-') AS platform, "
+    "count(DISTINCT sku) AS sku_count, {sums} FROM f GROUP BY ALL) "
+    "SELECT month, platform, sku_count, {dbl}, CAST({ns} AS DOUBLE) AS net_sales, {sf} AS selling_fee_pct, {af} AS ads_fee_pct, "
+    "{rp} AS return_pct, {pm} AS profit_margin, {up} AS unit_price FROM g"
+).format(
+    fact=_FACT,
+    sums=", ".join("sum({0}) AS {0}".format(m) for m in _M),
+    dbl=", ".join(
+        "CAST({0} AS DOUBLE) AS {0}".format(m)
+        for m in ("sku_qty", "sales_amt", "selling_fee", "ads_fee", "resend_amt", "refund_amt", "profit_incl_rn")
+    ),
+    ns="(sales_amt + extra_freight - promo_rebate)",
+    sf=_q.RATIO("selling_fee", "(sales_amt + extra_freight - promo_rebate)"),
+    af=_q.RATIO("ads_fee", "(sales_amt + extra_freight - promo_rebate)"),
+    rp=_q.RATIO("(refund_amt + resend_amt)", "(sales_amt + extra_freight - promo_rebate)"),
+    pm=_q.RATIO("profit_incl_rn", "(sales_amt + extra_freight - promo_rebate)"),
+    up=_q.UNIT_PRICE("sales_amt", "sku_qty"),
+)
+
+PLATFORM_SHARE_SQL = (
+    "WITH f AS ({fact}), p AS (SELECT sku, coalesce(platform, '-') AS platform, sum(sales_amt + extra_freight - promo_rebate) AS ns "
+    "FROM f GROUP BY ALL) SELECT sku, platform, CAST(ns AS DOUBLE) AS net_sales, {r} AS share FROM p"
+).format(fact=_FACT, r=_q.RATIO("ns", "sum(ns) OVER (PARTITION BY sku)"))
+
+LOSS_MAKING_SKUS_SQL = (
+    "WITH f AS ({fact}), d AS (SELECT max(sale_date) AS e FROM f), s AS (SELECT sku, sum(sku_qty) q, "
+    "sum(sales_amt + extra_freight - promo_rebate) ns, sum(profit_incl_rn) p FROM f, d WHERE sale_date BETWEEN e - INTERVAL 30 DAY AND e "
+    "GROUP BY sku) SELECT sku, CAST(q AS DOUBLE) AS sku_qty, CAST(ns AS DOUBLE) AS net_sales, CAST(p AS DOUBLE) AS profit_incl_rn, "
+    "{r} AS profit_margin FROM s WHERE p < 0"
+).format(fact=_FACT, r=_q.RATIO("p", "ns"))
+
+YOY_SKU_GROWTH_SQL = (
+    "WITH f AS ({fact}), d AS (SELECT max(sale_date) AS e FROM f), s AS (SELECT sku, "
+    "coalesce(sum(CASE WHEN sale_date BETWEEN e - INTERVAL 364 DAY AND e THEN sales_amt + extra_freight - promo_rebate END), 0) AS cur, "
+    "coalesce(sum(CASE WHEN sale_date BETWEEN e - INTERVAL 729 DAY AND e - INTERVAL 365 DAY THEN sales_amt + extra_freight - promo_rebate END), 0) AS prev "
+    "FROM f, d WHERE sale_date BETWEEN e - INTERVAL 729 DAY AND e GROUP BY sku) "
+    "SELECT sku, CAST(cur AS DOUBLE) AS cur_net_sales, CAST(prev AS DOUBLE) AS prev_net_sales, {r} - 1 AS growth FROM s"
+).format(fact=_FACT, r=_q.RATIO("cur", "prev"))
+
+NEW_SKU_RAMP_SQL = (
+    "WITH f AS ({fact}), d AS (SELECT max(sale_date) AS e FROM f), fs AS (SELECT sku, min(sale_date) AS first_sale FROM f GROUP BY sku) "
+    "SELECT fs.sku, fs.first_sale, CAST(coalesce(sum(CASE WHEN f.sale_date <= fs.first_sale + INTERVAL 89 DAY THEN f.sku_qty END), 0) AS DOUBLE) AS units_90d, "
+    "CAST(coalesce(sum(CASE WHEN f.sale_date <= fs.first_sale + INTERVAL 89 DAY THEN f.sales_amt + f.extra_freight - f.promo_rebate END), 0) AS DOUBLE) AS net_sales_90d, "
+    "CAST(fs.first_sale + INTERVAL 89 DAY AS DATE) <= any_value(d.e) AS complete FROM fs JOIN f USING (sku), d GROUP BY fs.sku, fs.first_sale"
+).format(fact=_FACT)

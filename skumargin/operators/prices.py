@@ -42,8 +42,12 @@ def header_cells(head: DataFrame) -> DataFrame:
     week labels, row 1 cells as lower-case kinds (``stock`` / ``price``)."""
     columns = sheet_columns(head)
     long = head.where(F.col(ROW_NO).isin(LABEL_ROW, KIND_ROW)).unpivot(ROW_NO, columns, "column", "cell")
-    value = F.when(F.col(ROW_NO) == LABEL_ROW, cells.price_label("cell")).otherwise(F.lower(cells.text("cell")))
-    return long.select(ROW_NO, "column", value.alias("value"))
+    # Staged projections: the trimmed text, then its date, then the label.
+    trimmed = long.select(ROW_NO, "column", cells.text("cell").alias("t"))
+    dated = trimmed.withColumn("d", F.expr(cells.label_date_sql("t")))
+    label = F.expr("CASE WHEN d IS NOT NULL THEN {} ELSE t END".format(cells.date_label_sql("d")))
+    value = F.when(F.col(ROW_NO) == LABEL_ROW, label).otherwise(F.lower("t"))
+    return dated.select(ROW_NO, "column", value.alias("value"))
 
 
 def point_specs(head: DataFrame) -> list[PointSpec]:
