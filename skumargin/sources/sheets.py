@@ -115,3 +115,16 @@ def read_sheet(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     else:
         df = df.withColumn(ROW_NO, F.col(ROW_NO).cast("bigint"))
     return as_text(df)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a scan that yields fewer splits than the session has cores.
+
+    Cell cleaning is CPU-bound, so an export stored as one unsplittable block
+    would otherwise be parsed by a single task. Large inputs already have at
+    least as many splits as cores and are returned unchanged (no shuffle).
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
