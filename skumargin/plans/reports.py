@@ -19,6 +19,7 @@ from skumargin.operators import (
     freight,
     images,
     inventory,
+    models,
     pnl,
     prices,
     quality,
@@ -337,3 +338,21 @@ def approx_unit_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def heavy_hitter_skus(spark: SparkSession, root: str) -> DataFrame:
     return approx.heavy_hitter_skus(_wb(spark, root).sales_fact())
+
+
+# Models.
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    wb = _wb(spark, root)
+    weekly = prices.weekly_price_vs_sales(wb.price_history(), wb.sales_fact())
+    return models.price_elasticity(weekly, wb.categories(), "category")
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.demand_forecast(_wb(spark, root).sales_fact())
+
+
+def sku_segments(spark: SparkSession, root: str) -> DataFrame:
+    wb = _wb(spark, root)
+    return models.sku_segments(wb.sales_fact(), wb.categories(), "category")
