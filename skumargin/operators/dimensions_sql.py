@@ -136,3 +136,56 @@ SALES_SINCE_LATEST_ARRIVAL_SQL = (
     "SELECT la.sku, la.latest_arrival, aq.arrived_qty, coalesce(CAST(s.units AS DOUBLE), 0.0) AS units, "
     "coalesce(CAST(s.ns AS DOUBLE), 0.0) AS net_sales FROM la LEFT JOIN aq USING (sku) LEFT JOIN s USING (sku)"
 ).format(cont=CONTAINER_MERGE_SQL, fact=_FACT, ns="sum(f.sales_amt + f.extra_freight - f.promo_rebate)")
+
+
+BRAND_PNL_SQL = _CTES + _GROUP_YEAR.format(
+    col="x.brand",
+    src="SELECT u.sku, coalesce(nullif(i.brand, ''), p.brand) AS brand FROM u LEFT JOIN i USING (sku) LEFT JOIN p USING (sku)",
+    name="brand",
+    pm=q.RATIO("sum(profit_incl_rn)", _NS),
+    af=q.RATIO("sum(ads_fee)", _NS),
+    rp=q.RATIO("sum(refund_amt + resend_amt)", _NS),
+)
+
+FREIGHT_VS_ACTUAL_POSTAGE_SQL = (
+    "WITH s AS ({sug}), f AS ({fact}), pp AS (SELECT sku, count(*) AS paid_lines, CAST(sum(postage) AS DOUBLE) / count(*) AS mean_postage "
+    "FROM f WHERE postage <> 0 AND platform IS DISTINCT FROM '{fbm}' GROUP BY sku) "
+    "SELECT s.sku, s.freight AS estimate, coalesce(pp.paid_lines, 0) AS paid_lines, pp.mean_postage, pp.mean_postage - s.freight AS gap "
+    "FROM s LEFT JOIN pp USING (sku) WHERE s.basis IN ('freight', 'inventory')"
+).format(sug=SUGGESTED_FREIGHT_SQL, fact=_FACT, fbm=PLATFORM_FBM)
+
+LATE_SALES_ROWS_SQL = (
+    "WITH f AS ({fact}), s AS (SELECT row_no, sku, sale_date, max(sale_date) OVER (ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING "
+    "AND 1 PRECEDING) AS max_seen_date FROM f) SELECT row_no, sku, sale_date, max_seen_date, "
+    "CAST(datediff('day', sale_date, max_seen_date) AS INT) AS days_late FROM s WHERE sale_date < max_seen_date - INTERVAL 7 DAY"
+).format(fact=_FACT)
+
+ROLLING_31D_SKU_SALES_SQL = (
+    "WITH f AS ({fact}), d AS (SELECT sku, sale_date, sum(sku_qty) AS u, {ns} AS ns FROM f GROUP BY ALL) "
+    "SELECT sku, sale_date, CAST(sum(u) OVER w AS DOUBLE) AS units_31d, CAST(sum(ns) OVER w AS DOUBLE) AS net_sales_31d FROM d "
+    "WINDOW w AS (PARTITION BY sku ORDER BY sale_date RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND CURRENT ROW)"
+).format(fact=_FACT, ns=_NS)
+
+SALES_ANOMALIES_SQL = (
+    "WITH f AS ({fact}), d AS (SELECT sku, sale_date, sum(sku_qty) AS u FROM f GROUP BY ALL), "
+    "w AS (SELECT *, min(sale_date) OVER (PARTITION BY sku) AS first_day, "
+    "coalesce(sum(u) OVER b, 0) AS s1, coalesce(sum(u * u) OVER b, 0) AS s2 FROM d "
+    "WINDOW b AS (PARTITION BY sku ORDER BY sale_date RANGE BETWEEN INTERVAL 28 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)), "
+    "z AS (SELECT sku, sale_date, CAST(u AS DOUBLE) AS units, CAST(s1 AS DOUBLE) / 28.0 AS baseline_mean, "
+    "sqrt(greatest(CAST(s2 * 28 - s1 * s1 AS DOUBLE), 0.0)) / 28.0 AS baseline_sd FROM w WHERE sale_date - INTERVAL 28 DAY >= first_day) "
+    "SELECT * FROM z WHERE baseline_sd > 0 AND units > baseline_mean + 3.0 * baseline_sd"
+).format(fact=_FACT)
+
+_RAW_SALES_CELLS = (
+    "sale_date", "platform_name", "sku_code", "sku_qty", "sales_amt", "extra_freight", "promo_rebate",
+    "selling_fee", "ads_fee", "resend_amt", "refund_amt", "profit_incl_rn", "postage",
+)
+
+DUPLICATE_SALES_LINES_SQL = (
+    "SELECT min(row_no) AS first_row_no, count(*) AS copies, {k} AS sku, {d} AS sale_date FROM platform_sales "
+    "GROUP BY {cells} HAVING count(*) >= 2"
+).format(
+    k=q.K("any_value(sku_code)"),
+    d=q.D("any_value(sale_date)"),
+    cells=", ".join(_RAW_SALES_CELLS),
+)
