@@ -49,8 +49,9 @@ LATEST_ARRIVAL_PENDING_FIRST_SQL = (
     "FROM ({}) GROUP BY sku"
 ).format(CONTAINER_MERGE_SQL)
 
-SUGGESTED_FREIGHT_SQL = _CTES + (
-    ", fr AS ({freight}), pp AS (SELECT sku, CAST(sum(postage) AS DOUBLE) / count(*) AS mean_postage FROM f "
+# Freight choice over the CTEs above (f, i, u); also nested by the price test.
+SUGGESTED_FREIGHT_TAIL = (
+    "fr AS ({freight}), pp AS (SELECT sku, CAST(sum(postage) AS DOUBLE) / count(*) AS mean_postage FROM f "
     "WHERE postage <> 0 AND platform IS DISTINCT FROM '{fbm}' GROUP BY sku) "
     "SELECT u.sku, coalesce(fr.suggested_freight, i.suggested_freight, pp.mean_postage, 0.0) AS freight, "
     "CASE WHEN fr.suggested_freight IS NOT NULL THEN 'freight' WHEN i.suggested_freight IS NOT NULL THEN 'inventory' "
@@ -58,6 +59,8 @@ SUGGESTED_FREIGHT_SQL = _CTES + (
     "FROM u LEFT JOIN fr USING (sku) LEFT JOIN i USING (sku) LEFT JOIN pp USING (sku)"
 ).format(freight=FREIGHT_TABLE_SQL, fbm=PLATFORM_FBM)
 
+SUGGESTED_FREIGHT_SQL = _CTES + ", " + SUGGESTED_FREIGHT_TAIL
+
 _GROUP_YEAR = (
     ", g AS (SELECT f.*, coalesce({col}, '-') AS grp FROM f LEFT JOIN ({src}) x USING (sku)) "
     "SELECT grp AS {name}, CAST(year(sale_date) AS INT) AS year, count(DISTINCT sku) AS sku_count, "
