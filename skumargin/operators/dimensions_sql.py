@@ -7,7 +7,7 @@ Each constant is one report's result stated in SQL from the same cell rules
 
 from __future__ import annotations
 
-from skumargin.constants import PLATFORM_FBM
+from skumargin.constants import PLATFORM_FBM, WHITESPACE_CHARS
 from skumargin.functions import cells_sql as q
 from skumargin.operators.arrivals import CONTAINER_MERGE_SQL
 from skumargin.operators.cleanse import SKU_MASTER_TABLE_SQL
@@ -192,3 +192,45 @@ DUPLICATE_SALES_LINES_SQL = (
     d=q.D("any_value(sale_date)"),
     cells=", ".join(_RAW_SALES_CELLS),
 )
+
+
+_URL = "'https?://[^," + WHITESPACE_CHARS + "]+'"
+
+
+def _first_url(x: str) -> str:
+    return "nullif(regexp_extract(coalesce({}, ''), {}, 0), '')".format(x, _URL)
+
+
+def _url_after(x: str, marker: str) -> str:
+    pattern = "'" + marker + "=(https?://[^," + WHITESPACE_CHARS + "]+)'"
+    return "nullif(regexp_extract(coalesce({}, ''), {}, 1), '')".format(x, pattern)
+
+
+_PREFERRED = "coalesce({}, {}, {}, {})".format(
+    _first_url("white_bg_image"),
+    _url_after("picture_urls", "ITEMIMAGEURL12"),
+    _url_after("picture_urls", "ITEMIMAGEURL41"),
+    _first_url("picture_urls"),
+)
+_ALL_URLS = (
+    "list_filter(list_concat([{pref}], regexp_extract_all(coalesce(white_bg_image, ''), {u}), "
+    "regexp_extract_all(coalesce(picture_urls, ''), {u})), lambda x: x IS NOT NULL)"
+).format(pref=_PREFERRED, u=_URL)
+
+PRODUCT_IMAGES_TABLE_SQL = (
+    "WITH l AS (SELECT * FROM (SELECT coalesce({k}, {l}) AS sku, row_number() OVER (PARTITION BY coalesce({k}, {l}) "
+    "ORDER BY row_no DESC) AS rn, {t} AS title, {b} AS brand, {all} AS urls FROM image_sheet) WHERE sku IS NOT NULL AND rn = 1), "
+    "d AS (SELECT sku, title, brand, list_filter(urls, lambda x, i: list_position(urls, x) = i) AS image_urls FROM l) "
+    "SELECT sku, title, brand, image_urls[1] AS image_url, image_urls FROM d"
+).format(k=q.K("image_sku"), l=q.L("inventory_number"), t=q.T("auction_title"), b=q.T("brand"), all=_ALL_URLS)
+
+SKU_SNAPSHOT_SQL = _CTES + (
+    ", pim AS ({images}), e AS (SELECT sku, min(inbound_time) AS earliest, coalesce(max(inbound_time), "
+    "max(latest_batch_arrival_date)) AS latest FROM c GROUP BY sku) "
+    "SELECT u.sku, coalesce(pim.title, '') AS title, coalesce(pim.image_url, '') AS image_url, "
+    "coalesce(pim.image_urls, CAST([] AS VARCHAR[])) AS image_urls, coalesce(nullif(i.grade_level, 0.0), m.grade) AS grade, "
+    "i.estimated_months_to_sell, i.daily_average_sales, i.stock_on_hand, coalesce(i.cogs, m.cogs) AS cogs, "
+    "coalesce(m.first_arrival_date, e.earliest) AS first_arrival, e.latest AS last_arrival, i.main_category AS category, "
+    "i.subcategory, coalesce(nullif(i.brand, ''), pim.brand) AS brand "
+    "FROM u LEFT JOIN i USING (sku) LEFT JOIN m USING (sku) LEFT JOIN pim USING (sku) LEFT JOIN e USING (sku)"
+).format(images=PRODUCT_IMAGES_TABLE_SQL)

@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 from skumargin.sources.sheets import SHEETS
@@ -21,7 +22,7 @@ def duck_for(folder: Path) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None or v is pd.NaT:
         return None
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not hasattr(v, "item"):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(_norm(x) for x in list(v))
     if v is pd.NA:
         return None
