@@ -170,14 +170,17 @@ def sales_since_latest_arrival(latest: DataFrame, containers: DataFrame, fact: D
         .groupBy("sku")
         .agg(F.sum("qty").alias("arrived_qty"))
     )
+    # Lines are summed per SKU and day before the join, so the join sees
+    # SKU-days rather than raw lines (a hot SKU stays small).
+    daily = fact.groupBy("sku", "sale_date").agg(
+        F.sum("sku_qty").alias("units"),
+        F.sum(money.net_sales("sales_amt", "extra_freight", "promo_rebate")).alias("net_sales"),
+    )
     sold = (
-        fact.join(arrived, "sku")
+        daily.join(arrived, "sku")
         .where(F.col("sale_date") >= F.col("latest_arrival"))
         .groupBy("sku")
-        .agg(
-            F.sum("sku_qty").alias("units"),
-            F.sum(money.net_sales("sales_amt", "extra_freight", "promo_rebate")).alias("net_sales"),
-        )
+        .agg(F.sum("units").alias("units"), F.sum("net_sales").alias("net_sales"))
     )
     return (
         arrived.join(qty, "sku", "left")

@@ -39,11 +39,6 @@ def inventory_table(raw_inventory: DataFrame, freight: DataFrame) -> DataFrame:
     return last.join(freight.select("sku", "suggested_freight"), "sku", "left")
 
 
-def as_of_sales_date(fact: DataFrame) -> DataFrame:
-    """One-row frame holding the greatest sale date of the data set (``as_of``)."""
-    return fact.agg(F.max("sale_date").alias("as_of"))
-
-
 def inventory_value_by_category(inventory: DataFrame) -> DataFrame:
     """Per category: SKUs, stocked SKUs, units on hand and their cost value."""
     stock, cogs = F.col("stock_on_hand"), F.col("cogs")
@@ -62,10 +57,8 @@ def inventory_value_by_category(inventory: DataFrame) -> DataFrame:
 
 def units_in_window(fact: DataFrame, days_back: int, positive_only: bool = False) -> DataFrame:
     """Per SKU, exact units over the data set's last ``days_back + 1`` dates."""
-    as_of = as_of_sales_date(fact)
-    rows = fact.crossJoin(F.broadcast(as_of)).where(
-        F.col("sale_date").between(F.date_sub("as_of", days_back), F.col("as_of"))
-    )
+    end = fact.agg(F.max("sale_date")).scalar()
+    rows = fact.where(F.col("sale_date").between(F.date_sub(end, days_back), end))
     if positive_only:
         rows = rows.where(F.col("sku_qty") > 0)
     return rows.groupBy("sku").agg(F.sum("sku_qty").alias("units"))

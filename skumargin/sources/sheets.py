@@ -105,6 +105,8 @@ def read_sheet(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
             .option("inferSchema", False)
             .option("multiLine", True)
             .option("encoding", "UTF-8")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
             .csv(path)
         )
     else:
