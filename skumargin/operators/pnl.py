@@ -84,27 +84,41 @@ def platform_pnl(rows: DataFrame, keys: tuple[str, ...] = ("sku",)) -> DataFrame
     """Platform P&L per ``keys`` with a Grand Total row per ``keys``.
 
     ``rows`` holds ``keys``, a ``platform`` label and the decimal measures; it
-    may be raw lines or already partly summed. Totals are summed from the
+    may be raw lines or already partly summed. Totals are the sums of the
     platform rows, and every ratio of a total comes from the total sums.
     ``platform_rank`` ranks platforms by sales within the key (1 = most).
+
+    One pass after the aggregate: a single window sort per key gives the
+    rank, the key's totals and the row that also carries the total, which an
+    ``inline`` then emits as a second row.
     """
     plat = rows.groupBy(*keys, "platform").agg(*_sums())
-    by_key = Window.partitionBy(*keys).orderBy(F.desc("sales_amt"))
+    by_sales = Window.partitionBy(*keys).orderBy(F.desc("sales_amt"))
+    whole = Window.partitionBy(*keys)
     ranked = plat.select(
         *keys,
         "platform",
-        F.lit(False).alias("is_total"),
         *PNL_MEASURES,
-        F.rank().over(by_key).cast("int").alias("platform_rank"),
+        F.rank().over(by_sales).cast("int").alias("platform_rank"),
+        F.row_number().over(by_sales).alias("_carrier"),
+        *[F.sum(m).over(whole).alias("_total_" + m) for m in PNL_MEASURES],
     )
-    totals = plat.groupBy(*keys).agg(*_sums()).select(
-        *keys,
-        F.lit(GRAND_TOTAL_LABEL).alias("platform"),
-        F.lit(True).alias("is_total"),
-        *PNL_MEASURES,
-        F.lit(None).cast("int").alias("platform_rank"),
+    platform_row = F.struct(
+        F.col("platform").alias("platform"),
+        F.lit(False).alias("is_total"),
+        *[F.col(m).alias(m) for m in PNL_MEASURES],
+        F.col("platform_rank").alias("platform_rank"),
+    )
+    total_row = F.when(
+        F.col("_carrier") == 1,
+        F.struct(
+            F.lit(GRAND_TOTAL_LABEL).alias("platform"),
+            F.lit(True).alias("is_total"),
+            *[F.col("_total_" + m).alias(m) for m in PNL_MEASURES],
+            F.lit(None).cast("int").alias("platform_rank"),
+        ),
     )
-    both = ranked.unionByName(totals)
+    both = ranked.select(*keys, F.inline(F.array_compact(F.array(platform_row, total_row))))
     with_ns = both.withColumn("net_sales", money.net_sales(*NS_PARTS))
     return with_ns.select(
         *keys,
