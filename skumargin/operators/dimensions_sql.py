@@ -10,9 +10,9 @@ from __future__ import annotations
 from skumargin.constants import PLATFORM_FBM, WHITESPACE_CHARS
 from skumargin.functions import cells_sql as q
 from skumargin.operators.arrivals import CONTAINER_MERGE_SQL
-from skumargin.operators.cleanse import SKU_MASTER_TABLE_SQL
-from skumargin.operators.freight import FREIGHT_TABLE_SQL
-from skumargin.operators.inventory import inventory_table_sql
+from skumargin.operators.cleanse import SKU_MASTER_LINES_SQL, SKU_MASTER_TABLE_SQL
+from skumargin.operators.freight import FREIGHT_LINES_SQL, FREIGHT_TABLE_SQL
+from skumargin.operators.inventory import INVENTORY_LINES_SQL, inventory_table_sql
 
 _FACT = q.SALES_FACT_SQL
 _INVENTORY = inventory_table_sql(FREIGHT_TABLE_SQL)
@@ -234,3 +234,44 @@ SKU_SNAPSHOT_SQL = _CTES + (
     "i.subcategory, coalesce(nullif(i.brand, ''), pim.brand) AS brand "
     "FROM u LEFT JOIN i USING (sku) LEFT JOIN m USING (sku) LEFT JOIN pim USING (sku) LEFT JOIN e USING (sku)"
 ).format(images=PRODUCT_IMAGES_TABLE_SQL)
+
+
+def _versions(lines_sql: str, source: str, values: tuple[str, ...]) -> str:
+    v = "row({})".format(", ".join(values))
+    return (
+        "SELECT '{src}' AS source, sku, CAST(sum(n) AS BIGINT) AS lines, count(*) AS distinct_versions, max(last) AS kept_row_no "
+        "FROM (SELECT sku, {v} AS v, count(*) AS n, max(row_no) AS last FROM ({lines}) GROUP BY sku, {v}) "
+        "GROUP BY sku HAVING count(*) >= 2"
+    ).format(src=source, v=v, lines=lines_sql)
+
+
+_IMAGE_LINES_SQL = (
+    "SELECT coalesce({k}, {l}) AS sku, row_no, {t} AS title, {b} AS brand, {w} AS white_bg_image, {p} AS picture_urls "
+    "FROM image_sheet WHERE coalesce({k}, {l}) IS NOT NULL"
+).format(k=q.K("image_sku"), l=q.L("inventory_number"), t=q.T("auction_title"), b=q.T("brand"),
+         w=q.T("white_bg_image"), p=q.T("picture_urls"))
+
+DIMENSION_CONFLICTS_SQL = " UNION ALL ".join(
+    [
+        _versions(SKU_MASTER_LINES_SQL, "sku_sheet", ("first_arrival_date", "cogs", "grade")),
+        _versions(
+            INVENTORY_LINES_SQL,
+            "inventory_report",
+            ("main_category", "subcategory", "brand", "grade_level", "estimated_months_to_sell",
+             "daily_average_sales", "stock_on_hand", "cogs"),
+        ),
+        _versions(FREIGHT_LINES_SQL, "freight_sheet", ("valid_qty", "avg_actual_freight", "tool_calculation", "suggested_freight")),
+        _versions(_IMAGE_LINES_SQL, "image_sheet", ("title", "brand", "white_bg_image", "picture_urls")),
+    ]
+)
+
+CATALOG_SEARCH_ALL_SQL = (
+    "WITH c AS ({catalog}) SELECT CAST(position AS INT) AS position, sku, label, title, category, total FROM ("
+    "SELECT row_number() OVER (ORDER BY sku) AS position, *, count(*) OVER () AS total FROM c) WHERE position <= 250"
+).format(catalog=SKU_CATALOG_SQL)
+
+HEAVY_HITTER_SKUS_SQL = (
+    "WITH f AS ({fact}), c AS (SELECT sku, count(*) AS n FROM f GROUP BY sku) "
+    "SELECT sku, CAST(n AS DOUBLE) AS approx_rows, n / (SELECT sum(n) FROM c) AS share FROM c "
+    "WHERE n / (SELECT sum(n) FROM c) >= 0.01"
+).format(fact=_FACT)
