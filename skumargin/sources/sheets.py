@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROW_NO = "row_no"
@@ -132,3 +132,30 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target, ROW_NO)
     return df
+
+
+def read_grid_csv(spark: SparkSession, path: str, header_rows: int = 2) -> tuple[DataFrame, DataFrame]:
+    """A headerless sheet grid exported as CSV (such as the weekly price sheet),
+    split into its header rows and its data rows.
+
+    Columns are named by position (``c000``, ``c001``, ...) and every line gets
+    a ``row_no`` that grows with its position in the file, so a later line
+    keeps a larger number. The header rows are the ``header_rows`` lines with
+    the smallest numbers: a bounded top-k, never a sort of the whole file.
+    The head keeps ``row_no`` 0 .. header_rows - 1.
+    """
+    grid = (
+        spark.read.option("header", False)
+        .option("inferSchema", False)
+        .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
+    grid = grid.toDF(*["c{:03d}".format(i) for i in range(len(grid.columns))])
+    numbered = grid.withColumn(ROW_NO, F.monotonically_increasing_id())
+    head_ids = numbered.select(ROW_NO).orderBy(ROW_NO).limit(header_rows)
+    position = F.row_number().over(Window.orderBy(ROW_NO)) - 1
+    head = numbered.join(head_ids, ROW_NO, "left_semi").withColumn(ROW_NO, position.cast("bigint"))
+    rows = numbered.join(head_ids, ROW_NO, "left_anti").withColumn(ROW_NO, F.col(ROW_NO) + header_rows)
+    return as_text(head), as_text(rows)

@@ -62,3 +62,26 @@ def test_moves_compare_adjacent_points_only(spark):
     history = spark.createDataFrame(rows, "sku string, sequence int, label string, stock double, price double")
     got = [(r.price_class, r.stock_class) for r in prices.price_moves(history).orderBy("sequence").collect()]
     assert got == [(None, None), (None, None), (None, "good"), ("bad", None)]
+
+
+def test_grid_csv_export_gives_same_history(spark, sf001):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from skumargin.sources.sheets import read_grid_csv, read_sheet
+
+    head = read_sheet(spark, str(sf001), "price_change_head")
+    rows = read_sheet(spark, str(sf001), "price_change")
+    columns = sorted(c for c in head.columns if c != "row_no")
+    grid = head.unionByName(rows).orderBy("row_no").select(*columns)
+    out = tempfile.mkdtemp(prefix="grid-") + "/price_change.csv"
+    (grid.coalesce(1).write.option("header", False).option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False).csv(out))
+    csv_head, csv_rows = read_grid_csv(spark, out)
+    assert sorted(r.row_no for r in csv_head.select("row_no").collect()) == [0, 1]
+    expected = prices.price_history(head, rows).collect()
+    got = prices.price_history(csv_head, csv_rows).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+    assert csv_rows.count() == rows.count()
+    assert csv_rows.where(F.col("row_no") < 2).count() == 0
