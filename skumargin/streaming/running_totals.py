@@ -9,7 +9,8 @@ number of SKU-platform or SKU-month pairs, not by lines.
 
 Each trigger hands the complete state (one row per pair) to a batch writer
 that derives the report — totals, ratios, ranks, the latest-18-months cut —
-and replaces the output table.
+and publishes it as a new committed version of the output table (read it
+with ``skumargin.sources.versions.read_current``).
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from skumargin.functions import money
 from skumargin.operators.cleanse import sales_fact
 from skumargin.operators.pnl import NS_PARTS, platform_label, platform_pnl
 from skumargin.operators.trend import finish_trend
+from skumargin.sources import versions
 from skumargin.streaming.sales_refresh import SALES_EXPORT_SCHEMA
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,15 +46,11 @@ def _stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None)
     return sales_fact(reader.parquet(landing_dir))
 
 
-def _replace(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
-
-
 def _start(agg: DataFrame, finish, out_dir: str, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     writer = (
         agg.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda state, epoch: _replace(finish(state), out_dir))
+        .foreachBatch(lambda state, epoch: versions.publish(finish(state), out_dir, sequence=epoch))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

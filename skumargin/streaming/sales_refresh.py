@@ -3,14 +3,18 @@
 New exports land as files in a landing folder (text cells plus ``row_no``).
 A file-source stream picks them up; each micro-batch is cleaned, its rejected
 lines quarantined, and only the sale months it touches are rewritten:
-``existing month rows ∪ new rows``, de-duplicated by ``row_no``. Because a
-rewrite is keyed by ``row_no``, replaying a batch after a failure writes the
-same months again rather than adding rows twice; the stream's checkpoint
-records which files were consumed, so a restart resumes after the last
-committed batch. Late lines with old dates simply touch old months.
+``current month rows ∪ new rows``, de-duplicated by ``row_no``, written as a
+new version holding just those months (``skumargin.sources.versions``).
+Nothing is overwritten: readers take each month from its latest committed
+version. Because a rewrite is keyed by ``row_no``, replaying a batch after a
+failure gives the same months again rather than adding rows twice; the
+stream's checkpoint records which files were consumed, so a restart resumes
+after the last committed batch. Late lines with old dates simply touch old
+months. Every ``compact_every`` batches the whole table is written as one
+full version, so readers never scan a long chain of patches.
 
 After each batch the data set health summary (date span, line count, last
-refresh) is rewritten next to the table.
+refresh) is published next to the table.
 """
 
 from __future__ import annotations
@@ -22,68 +26,79 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from skumargin.constants import SALES_MEASURES
 from skumargin.operators.cleanse import clean_sales, rejected_sales, with_sale_month
+from skumargin.sources import versions
 from skumargin.sources.sheets import ROW_NO
 
 SALES_CELLS = ("sale_date", "platform_name", "sku_code", *SALES_MEASURES)
 SALES_EXPORT_SCHEMA = StructType(
     [StructField(ROW_NO, LongType(), False)] + [StructField(c, StringType(), True) for c in SALES_CELLS]
 )
+COMPACT_EVERY = 50
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+def read_sales(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The current sales table maintained by the refresh (None before the first batch)."""
+    return versions.read_partitioned(spark, out_dir + "/sales", "sale_month")
 
 
-def refresh_months(batch: DataFrame, table_dir: str, quarantine_dir: str, meta_dir: str, epoch_id: int) -> None:
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Every rejected line quarantined so far, once per batch."""
+    return versions.read_partitioned(spark, out_dir + "/quarantine", "batch")
+
+
+def refresh_months(batch: DataFrame, out_dir: str, epoch_id: int, compact_every: int = COMPACT_EVERY) -> None:
     """Merge one batch of raw sales lines into the month-partitioned sales table."""
     spark = batch.sparkSession
+    table_dir = out_dir + "/sales"
+    rejected = rejected_sales(batch).withColumn("batch", F.lit(epoch_id).cast("bigint"))
+    if rejected.take(1):
+        quarantine_version = versions.new_version(epoch_id)
+        versions.write_version(rejected, out_dir + "/quarantine", quarantine_version, partition_by="batch")
+        versions.commit(spark, out_dir + "/quarantine", quarantine_version, full=False)
+
     fresh = with_sale_month(clean_sales(batch))
-    rejected = rejected_sales(batch)
-    rejected.write.mode("overwrite").parquet("{}/epoch={}".format(quarantine_dir, epoch_id))
     months = [r["sale_month"] for r in fresh.select("sale_month").distinct().collect()]
-    if months:
-        merged = fresh
-        if _table_exists(spark, table_dir):
-            existing = spark.read.parquet(table_dir).where(F.col("sale_month").isin(months))
-            merged = existing.unionByName(fresh)
+    current = read_sales(spark, out_dir)
+    compact = current is not None and compact_every > 0 and epoch_id % compact_every == compact_every - 1
+    if months or compact:
+        if current is None:
+            merged = fresh
+        elif compact:
+            merged = current.unionByName(fresh)
+        else:
+            merged = current.where(F.col("sale_month").isin(months)).unionByName(fresh)
         # One row per line: a replayed batch or a re-sent line is kept once.
-        merged = merged.dropDuplicates([ROW_NO]).checkpoint()
-        (
-            merged.sortWithinPartitions("sale_month", "sku")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_month")
-            .parquet(table_dir)
-        )
-    if _table_exists(spark, table_dir):
-        meta = spark.read.parquet(table_dir).agg(
+        merged = merged.dropDuplicates([ROW_NO]).sortWithinPartitions("sale_month", "sku")
+        version = versions.new_version(epoch_id)
+        versions.write_version(merged, table_dir, version, partition_by="sale_month")
+        versions.commit(spark, table_dir, version, full=current is None or compact, months=sorted(months))
+
+    table = read_sales(spark, out_dir)
+    if table is not None:
+        meta = table.agg(
             F.min("sale_date").alias("data_start"),
             F.max("sale_date").alias("data_end"),
             F.count(F.lit(1)).cast("bigint").alias("sales_rows"),
             F.current_timestamp().alias("last_update"),
         )
-        meta.write.mode("overwrite").parquet(meta_dir)
+        versions.publish(meta, out_dir + "/meta", sequence=epoch_id)
 
 
 def start_sales_refresh(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start the refresh stream from ``landing_dir`` into ``out_dir``.
 
-    ``out_dir`` receives ``sales`` (partitioned by ``sale_month``),
-    ``quarantine`` and ``meta``. With ``available_now`` the stream processes
-    every file present and stops; otherwise it keeps running.
+    ``out_dir`` receives versioned ``sales`` (partitioned by ``sale_month``;
+    read it with ``read_sales``), ``quarantine`` and ``meta``. With
+    ``available_now`` the stream processes every file present and stops;
+    otherwise it keeps running.
     """
     reader = spark.readStream.schema(SALES_EXPORT_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = reader.parquet(landing_dir)
-    table_dir, quarantine_dir, meta_dir = out_dir + "/sales", out_dir + "/quarantine", out_dir + "/meta"
     writer = source.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda batch, epoch: refresh_months(batch, table_dir, quarantine_dir, meta_dir, epoch)
+        lambda batch, epoch: refresh_months(batch, out_dir, epoch)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -10,7 +10,8 @@
   the line with the larger ``row_no`` winning even when its cells are blank.
 
 Progress and state live in the stream checkpoint, so a restart resumes with
-no line lost or applied twice.
+no line lost or applied twice. Each trigger publishes a new committed
+version of the table (``skumargin.sources.versions``).
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from skumargin.operators.arrivals import (
     with_merge_priority,
 )
 from skumargin.operators.cleanse import sku_master_lines
+from skumargin.sources import versions
 from skumargin.sources.sheets import ROW_NO
 from skumargin.streaming.running_totals import use_rocksdb_state
 
@@ -65,7 +67,7 @@ def start_arrivals_upsert(spark: SparkSession, workbook_lines: DataFrame, landin
     def merge(snapshot: DataFrame, epoch: int) -> None:
         arrived = snapshot.select("_w.*")
         table = merge_containers(workbook_lines.unionByName(arrived))
-        table.write.mode("overwrite").parquet(out_dir)
+        versions.publish(table, out_dir, sequence=epoch)
 
     return _finish(state.writeStream.outputMode("complete").foreachBatch(merge), checkpoint_dir, available_now)
 
@@ -82,6 +84,6 @@ def start_master_upsert(spark: SparkSession, landing_dir: str, out_dir: str, che
     state = lines.groupBy("sku").agg(F.max_by(F.struct(*values), F.col(ROW_NO)).alias("_last"))
 
     def write(snapshot: DataFrame, epoch: int) -> None:
-        snapshot.select("sku", *["_last.{}".format(c) for c in values]).write.mode("overwrite").parquet(out_dir)
+        versions.publish(snapshot.select("sku", *["_last.{}".format(c) for c in values]), out_dir, sequence=epoch)
 
     return _finish(state.writeStream.outputMode("complete").foreachBatch(write), checkpoint_dir, available_now)
