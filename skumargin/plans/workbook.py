@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skumargin.operators import arrivals, catalog, cleanse, freight, images, inventory, prices, snapshot
-from skumargin.sources.sheets import read_sheet, sheet_path, spread
+from skumargin.constants import SALES_MEASURES, SUM_DECIMAL
+from skumargin.sources import versions
+from skumargin.sources.sheets import ROW_NO, read_sheet, sheet_path, spread
 
 # Exports that grow with the business and are worth parsing in parallel.
 LARGE_SHEETS = ("platform_sales", "price_change")
@@ -148,3 +150,69 @@ class Workbook:
     def brands(self) -> DataFrame:
         """SKU -> brand shown on the product card."""
         return self.snapshot().select("sku", "brand")
+
+
+class LoadedWorkbook(Workbook):
+    """The tables written by ``load_tables``, served through the same methods.
+
+    Load once, report many: cell parsing happens once in the load, and every
+    report then reads typed, column-pruned Parquet; sales are partitioned by
+    ``sale_month``, so date filters prune whole months. Reports that need raw
+    export lines (duplicates, spellings, freight metrics over undated lines,
+    the price sheet's raw points) are not available here.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str):
+        super().__init__(spark, out_dir)
+        log = versions.commits(spark, out_dir)
+        if not log:
+            raise FileNotFoundError("no committed load under {}".format(out_dir))
+        self.run_dir = versions.version_path(out_dir, log[-1]["version"])
+
+    def _table(self, name: str) -> DataFrame:
+        return self._get("table:" + name, lambda: self.spark.read.parquet("{}/{}".format(self.run_dir, name)))
+
+    def raw(self, name: str) -> DataFrame:
+        raise ValueError("loaded tables keep no raw '{}' export; use Workbook on the exports".format(name))
+
+    def last_update(self, names=("sales", "sku_master", "inventory", "product_images")) -> Column:
+        stamps = None
+        for name in names:
+            one = self._table(name).select(F.col("_metadata.file_modification_time").alias("t"))
+            stamps = one if stamps is None else stamps.unionByName(one)
+        return stamps.agg(F.max("t")).scalar()
+
+    def clean_sales(self) -> DataFrame:
+        return self._table("sales").drop("sale_month")
+
+    def sales_fact(self) -> DataFrame:
+        # Measures were written as doubles of the parsed decimals; casting back
+        # restores the same decimals for exact sums.
+        return self._get(
+            "sales_fact",
+            lambda: self.clean_sales().select(
+                ROW_NO, "sale_date", "platform", "sku",
+                *[F.col(m).cast(SUM_DECIMAL).alias(m) for m in SALES_MEASURES],
+            ),
+        )
+
+    def rejected_sales(self) -> DataFrame:
+        return self._get("rejected", lambda: self.spark.read.parquet(self.run_dir + "/quarantine/rejected_sales"))
+
+    def sku_master(self) -> DataFrame:
+        return self._table("sku_master")
+
+    def freight(self) -> DataFrame:
+        return self._table("freight")
+
+    def inventory(self) -> DataFrame:
+        return self._table("inventory")
+
+    def containers(self) -> DataFrame:
+        return self._table("container_report")
+
+    def images(self) -> DataFrame:
+        return self._table("product_images")
+
+    def price_history(self) -> DataFrame:
+        return self._table("price_history")

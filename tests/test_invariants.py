@@ -110,3 +110,20 @@ def test_failed_load_keeps_previous_tables(spark, sf001):
     assert load.current_run(spark, out) == before
     again = {r.table_name: r.row_count for r in load.table_counts(spark, out).collect()}
     assert again == counts
+
+
+def test_reports_over_loaded_tables_equal_reports_over_exports(spark, sf001):
+    from skumargin.operators import pnl as pnl_ops
+    from skumargin.plans.workbook import LoadedWorkbook
+
+    out = tempfile.mkdtemp(prefix="tables-")
+    load.load_tables(spark, str(sf001), out)
+    loaded = LoadedWorkbook(spark, out)
+    exports = Workbook(spark, str(sf001))
+    for build in (lambda wb: pnl_ops.period_platform_pnl(wb.sales_fact()),
+                  lambda wb: wb.snapshot(),
+                  lambda wb: wb.current_price()):
+        a = build(loaded)
+        b = build(exports)
+        assert a.exceptAll(b.select(*a.columns)).count() == 0
+        assert b.select(*a.columns).exceptAll(a).count() == 0
