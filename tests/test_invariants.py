@@ -1,4 +1,4 @@
-"""Laws the reports must keep, independent of any reference."""
+"""Laws the reports must keep, checked without a second engine."""
 
 from __future__ import annotations
 

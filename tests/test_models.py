@@ -1,4 +1,4 @@
-"""Reports without an exact reference: approximate quantiles, forecast,
+"""Reports without exact DuckDB SQL: approximate quantiles, forecast,
 segments and the nested payload, checked by bounds, held-out accuracy and
 round trips against the flat reports."""
 
