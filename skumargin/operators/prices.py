@@ -80,20 +80,20 @@ def point_specs(head: DataFrame) -> list[PointSpec]:
     return specs
 
 
-def _point_array(specs: list[PointSpec]):
-    def value(column: str | None):
-        return F.col(column) if column is not None else F.lit(None).cast("double")
-
-    return F.array(
-        *[
-            F.struct(
-                F.lit(n).alias("point_no"),
-                F.lit(s.label).alias("label"),
-                value(s.stock_column).alias("stock"),
-                value(s.price_column).alias("price"),
+def _point_array_sql(specs: list[PointSpec]) -> str:
+    """``array(named_struct(point_no, label, stock, price), ...)`` as SQL text,
+    one struct per point, values taken from the parsed sheet columns."""
+
+    def value(column: str | None) -> str:
+        return cells.ident(column) if column is not None else "CAST(NULL AS DOUBLE)"
+
+    return "array({})".format(
+        ", ".join(
+            "named_struct('point_no', {n}, 'label', {label}, 'stock', {stock}, 'price', {price})".format(
+                n=n, label=cells.sql_string(s.label), stock=value(s.stock_column), price=value(s.price_column)
             )
             for n, s in enumerate(specs)
-        ]
+        )
     )
 
 
@@ -108,8 +108,8 @@ def unpivot(rows: DataFrame, specs: list[PointSpec]) -> DataFrame:
             [], "row_no bigint, sku string, point_no int, label string, stock double, price double"
         )
     used = sorted({c for s in specs for c in (s.stock_column, s.price_column) if c is not None})
-    typed = rows.select(ROW_NO, "sku", *[cells.number(c).alias(c) for c in used])
-    return typed.select(ROW_NO, "sku", F.inline(_point_array(specs)))
+    typed = rows.selectExpr(ROW_NO, "sku", *["{} AS {}".format(cells.number_sql(cells.ident(c)), cells.ident(c)) for c in used])
+    return typed.selectExpr(ROW_NO, "sku", "inline({})".format(_point_array_sql(specs)))
 
 
 def price_points(head: DataFrame, raw_rows: DataFrame) -> DataFrame:

@@ -48,20 +48,31 @@ def simplify_headers(df: DataFrame) -> DataFrame:
     later key replaces an earlier one in a lookup by header.
     """
     simplified = [simplify_header(c) for c in df.columns]
+    if simplified == df.columns:
+        return df
+    if len(set(simplified)) == len(simplified):
+        return df.toDF(*simplified)
     last_position = {name: i for i, name in enumerate(simplified)}
     keep = [
-        F.col("`{}`".format(original.replace("`", "``"))).alias(name)
+        "{} AS {}".format(_quote(original), _quote(name))
         for i, (original, name) in enumerate(zip(df.columns, simplified))
         if last_position[name] == i
     ]
-    return df.select(*keep)
+    return df.selectExpr(*keep)
+
+
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def as_text(df: DataFrame, keep: Iterable[str] = (ROW_NO,)) -> DataFrame:
     """Cast every column but ``keep`` to string, so all cells are read as text."""
     keep = set(keep)
-    return df.select(
-        *[F.col(c) if c in keep else F.col(c).cast("string").alias(c) for c in df.columns]
+    types = dict(df.dtypes)
+    if all(c in keep or types[c] == "string" for c in df.columns):
+        return df
+    return df.selectExpr(
+        *[_quote(c) if c in keep or types[c] == "string" else "CAST({0} AS STRING) AS {0}".format(_quote(c)) for c in df.columns]
     )
 
 
@@ -114,7 +125,7 @@ def read_sheet(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     df = simplify_headers(df)
     if ROW_NO not in df.columns:
         df = df.withColumn(ROW_NO, F.monotonically_increasing_id())
-    else:
+    elif dict(df.dtypes)[ROW_NO] != "bigint":
         df = df.withColumn(ROW_NO, F.col(ROW_NO).cast("bigint"))
     return as_text(df)
 
