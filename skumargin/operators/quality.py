@@ -10,7 +10,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skumargin.functions import cells, money
@@ -79,9 +79,20 @@ def dimension_conflicts(sources: dict[str, DataFrame]) -> DataFrame:
 
 
 def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
-    """Groups of sales lines whose every cell but ``row_no`` is the same raw text."""
+    """Groups of sales lines whose every cell but ``row_no`` is the same raw text.
+
+    A first pass counts a 64-bit hash of each line's cells (8 bytes per line
+    shuffled, combined map-side); only lines whose hash occurs twice or more
+    are then grouped exactly on their text. Hash collisions can only add
+    candidates, never merge different lines.
+    """
     cells_cols = [c for c in raw_sales.columns if c != ROW_NO]
-    groups = raw_sales.groupBy(*cells_cols).agg(
+    # Nulls are marked so that (null, 'a') and ('a', null) hash differently.
+    marked = [F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("n")) for c in cells_cols]
+    hashed = raw_sales.withColumn("_h", F.xxhash64(*marked))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    groups = candidates.groupBy(*cells_cols).agg(
         F.min(ROW_NO).alias("first_row_no"), F.count(F.lit(1)).cast("bigint").alias("copies")
     )
     return groups.where(F.col("copies") >= 2).select(
