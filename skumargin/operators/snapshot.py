@@ -19,21 +19,14 @@ def sku_snapshot(universe: DataFrame, inventory: DataFrame, master: DataFrame, i
     master; brand from the inventory report unless blank, then from the
     image sheet; cost from the inventory report, then the master.
     """
-    i = inventory.select(
-        "sku",
-        F.col("grade_level").alias("i_grade"),
-        "estimated_months_to_sell",
-        "daily_average_sales",
-        "stock_on_hand",
-        F.col("cogs").alias("i_cogs"),
-        F.col("main_category").alias("category"),
-        "subcategory",
-        F.col("brand").alias("i_brand"),
+    i = inventory.selectExpr(
+        "sku", "grade_level AS i_grade", "estimated_months_to_sell", "daily_average_sales", "stock_on_hand",
+        "cogs AS i_cogs", "main_category AS category", "subcategory", "brand AS i_brand",
     )
-    m = master.select("sku", F.col("grade").alias("m_grade"), F.col("cogs").alias("m_cogs"))
-    p = images.select("sku", "title", "image_url", "image_urls", F.col("brand").alias("p_brand"))
-    f = first.select("sku", "first_arrival")
-    la = latest.select("sku", F.col("latest_arrival").alias("last_arrival"))
+    m = master.selectExpr("sku", "grade AS m_grade", "cogs AS m_cogs")
+    p = images.selectExpr("sku", "title", "image_url", "image_urls", "brand AS p_brand")
+    f = first.selectExpr("sku", "first_arrival")
+    la = latest.selectExpr("sku", "latest_arrival AS last_arrival")
     joined = (
         universe.join(i, "sku", "left")
         .join(m, "sku", "left")
@@ -41,21 +34,21 @@ def sku_snapshot(universe: DataFrame, inventory: DataFrame, master: DataFrame, i
         .join(f, "sku", "left")
         .join(la, "sku", "left")
     )
-    return joined.select(
+    return joined.selectExpr(
         "sku",
-        F.coalesce(F.col("title"), F.lit("")).alias("title"),
-        F.coalesce(F.col("image_url"), F.lit("")).alias("image_url"),
-        F.coalesce(F.col("image_urls"), F.array().cast("array<string>")).alias("image_urls"),
-        F.coalesce(F.nullif(F.col("i_grade"), F.lit(0.0)), F.col("m_grade")).alias("grade"),
+        "coalesce(title, '') AS title",
+        "coalesce(image_url, '') AS image_url",
+        "coalesce(image_urls, CAST(array() AS ARRAY<STRING>)) AS image_urls",
+        "coalesce(nullif(i_grade, 0D), m_grade) AS grade",
         "estimated_months_to_sell",
         "daily_average_sales",
         "stock_on_hand",
-        F.coalesce("i_cogs", "m_cogs").alias("cogs"),
+        "coalesce(i_cogs, m_cogs) AS cogs",
         "first_arrival",
         "last_arrival",
         "category",
         "subcategory",
-        F.coalesce(F.nullif(F.col("i_brand"), F.lit("")), F.col("p_brand")).alias("brand"),
+        "coalesce(nullif(i_brand, ''), p_brand) AS brand",
     )
 
 
