@@ -30,6 +30,7 @@ from skumargin.constants import (
     PERIOD_YEAR,
     PNL_MEASURES,
     RECENT_DAYS_BACK,
+    VAT_MULTIPLIER,
 )
 from skumargin.functions import cells_sql as _q
 from skumargin.functions import money
@@ -66,6 +67,25 @@ def _ratios(df: DataFrame) -> list[Column]:
     ]
 
 
+def _ratio_sql(num: str, den: str) -> str:
+    return "CASE WHEN CAST({d} AS DOUBLE) <> 0 THEN CAST({n} AS DOUBLE) / CAST({d} AS DOUBLE) END".format(n=num, d=den)
+
+
+# Output columns of ``platform_pnl`` as one SQL projection (doubles from the
+# exact sums, ratios null when the denominator is 0).
+_PNL_OUTPUT_SQL = (
+    "platform",
+    "is_total",
+    *["CAST({0} AS DOUBLE) AS {0}".format(m) for m in PNL_MEASURES],
+    "CAST(net_sales AS DOUBLE) AS net_sales",
+    _ratio_sql("selling_fee", "net_sales") + " AS selling_fee_pct",
+    _ratio_sql("ads_fee", "net_sales") + " AS ads_fee_pct",
+    _ratio_sql("refund_amt + resend_amt", "net_sales") + " AS return_pct",
+    _ratio_sql("profit_incl_rn", "net_sales") + " AS profit_margin",
+    "({}) * CAST({} AS DOUBLE) AS unit_price".format(_ratio_sql("sales_amt", "sku_qty"), VAT_MULTIPLIER),
+    "platform_rank",
+)
+
 PNL_COLUMNS = (
     "platform",
     "is_total",
@@ -120,15 +140,7 @@ def platform_pnl(rows: DataFrame, keys: tuple[str, ...] = ("sku",)) -> DataFrame
     )
     both = ranked.select(*keys, F.inline(F.array_compact(F.array(platform_row, total_row))))
     with_ns = both.withColumn("net_sales", money.net_sales(*NS_PARTS))
-    return with_ns.select(
-        *keys,
-        "platform",
-        "is_total",
-        *[F.col(m).cast("double").alias(m) for m in PNL_MEASURES],
-        F.col("net_sales").cast("double").alias("net_sales"),
-        *_ratios(with_ns),
-        "platform_rank",
-    )
+    return with_ns.selectExpr(*keys, *_PNL_OUTPUT_SQL)
 
 
 def lifetime_platform_pnl(fact: DataFrame) -> DataFrame:
