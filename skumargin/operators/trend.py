@@ -33,14 +33,14 @@ def finish_trend(sums: DataFrame, months: int = TREND_MONTHS) -> DataFrame:
     """Keep each SKU's ``months`` latest months and derive the margin."""
     latest = Window.partitionBy("sku").orderBy(F.desc("month"))
     kept = sums.withColumn("_n", F.row_number().over(latest)).where(F.col("_n") <= months)
-    return kept.select(
+    return kept.selectExpr(
         "sku",
         "month",
-        F.col("qty").cast("double").alias("qty"),
-        F.col("sales").cast("double").alias("sales"),
-        F.col("net_sales").cast("double").alias("net_sales"),
-        F.col("profit").cast("double").alias("profit"),
-        money.ratio("profit", "net_sales").alias("profit_margin"),
+        "CAST(qty AS DOUBLE) AS qty",
+        "CAST(sales AS DOUBLE) AS sales",
+        "CAST(net_sales AS DOUBLE) AS net_sales",
+        "CAST(profit AS DOUBLE) AS profit",
+        "CASE WHEN CAST(net_sales AS DOUBLE) <> 0 THEN CAST(profit AS DOUBLE) / CAST(net_sales AS DOUBLE) END AS profit_margin",
     )
 
 
