@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skumargin.llm import packing, token_cache, token_files
+from skumargin.llm import packing, suffixes, token_cache, token_files
 from skumargin.llm.shared import new_folder
 
 
@@ -35,3 +35,9 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it exceeds a context of 1024 tokens."""
     counts = token_cache.token_counts(_table(spark, sf_dir, "documents"), tokenizer("byte_bpe_50k.json"), new_folder(spark, "token-cache"))
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per document, its words inside passages of ten or more words that benchmark items share, and those items."""
+    found = suffixes.contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest_words", "longest_start")
