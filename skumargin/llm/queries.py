@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skumargin.llm import packing, suffixes, token_cache, token_files
+from skumargin.llm import packing, repeats, suffixes, token_cache, token_files
 from skumargin.llm.shared import new_folder
 
 
@@ -41,3 +41,8 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per document, its words inside passages of ten or more words that benchmark items share, and those items."""
     found = suffixes.contamination(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "longest_words", "longest_start")
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that stand at two places or more."""
+    return repeats.remove_repeats(_table(spark, sf_dir, "documents")).drop("kept_text")

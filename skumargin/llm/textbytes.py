@@ -60,6 +60,11 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _powers(_room(len(sums)))[1][starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(sums: np.ndarray, n: int) -> np.ndarray:
+    """span_hashes of every span of n bytes."""
+    return mix((sums[n:] - sums[:-n]) * _powers(_room(len(sums)))[1][: len(sums) - n] + np.uint64(n))
+
+
 def _room(n: int) -> int:
     """Few distinct sizes, so that the power tables are made once."""
     return max(2 * PIECE, 1 << int(n).bit_length())
