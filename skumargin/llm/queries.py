@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skumargin.llm import packing, repeats, suffixes, token_cache, token_files
+from skumargin.llm import jaccard, packing, repeats, suffixes, token_cache, token_files
 from skumargin.llm.shared import new_folder
 
 
@@ -46,3 +46,9 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 200 bytes that stand at two places or more."""
     return repeats.remove_repeats(_table(spark, sf_dir, "documents")).drop("kept_text")
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents whose sets of 5-word shingles have a Jaccard similarity of 0.8 or more."""
+    found = jaccard.similar_documents(_table(spark, sf_dir, "documents"))
+    return found.withColumn("n_shingles", F.col("n_shingles").cast("long"))
