@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skumargin.llm import jaccard, packing, repeats, suffixes, token_cache, token_files
+from skumargin.llm import toxicity as toxic
 from skumargin.llm.shared import new_folder
 
 
@@ -52,3 +53,14 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the documents whose sets of 5-word shingles have a Jaccard similarity of 0.8 or more."""
     found = jaccard.similar_documents(_table(spark, sf_dir, "documents"))
     return found.withColumn("n_shingles", F.col("n_shingles").cast("long"))
+
+
+def _fold(fold: int):
+    """Whether a document is in one of five folds, by the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == fold
+
+
+def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from the labels outside the held-out fold."""
+    scores = toxic.toxic_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels").where(~_fold(0)))
+    return scores.select("doc_id", _fold(0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
