@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skumargin.llm import jaccard, packing, repeats, suffixes, token_cache, token_files
+from skumargin.llm import jaccard, language, packing, repeats, suffixes, token_cache, token_files, url_rules
 from skumargin.llm import toxicity as toxic
 from skumargin.llm.shared import new_folder
 
@@ -64,3 +64,19 @@ def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels outside the held-out fold."""
     scores = toxic.toxic_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels").where(~_fold(0)))
     return scores.select("doc_id", _fold(0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a language model that has not seen the held-out fold."""
+    docs = _table(spark, sf_dir, "documents")
+    scores = language.language_scores(docs, docs.where(~_fold(1)))
+    return scores.select("doc_id", _fold(1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+#: Hosts and folders whose pages the corpus takes or leaves out.
+URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge every page's url by the longest of URL_RULES that fits it."""
+    return url_rules.judge_urls(_table(spark, sf_dir, "pages"), URL_RULES)
