@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skumargin.llm.components import components
-from skumargin.llm.shared import likely_members, stored
+from skumargin.llm.shared import likely_members, stored, with_id
 from skumargin.llm.textbytes import NOT_SPACE, column, mix, ngrams, row_groups, words
 
 FREQUENT = 1 << 20  # n-grams whose frequency orders the sets; all others count as rare
@@ -93,12 +93,11 @@ def _summaries(texts: DataFrame, n: int, percent: int) -> DataFrame:
                 head = place < np.repeat(size - -(-size * percent // 100) + 1, size)
                 first = np.r_[0, np.cumsum(np.bincount(row[head], minlength=z - a))].astype(np.int32)
                 yield pa.record_batch(
-                    [b.column("row").slice(a, z - a), b.column("id").slice(a, z - a), pa.array(size), pa.array(whole.view(np.int64), mask=size == 0), pa.ListArray.from_arrays(pa.array(first), pa.array(gram[order][head].view(np.int64))), pa.array([x.tobytes() for x in parts.reshape(-1, PARTS)], pa.binary())],
-                    ["row", "id", "size", "set", "first", "parts"],
+                    [b.column("id").slice(a, z - a), b.column("row").slice(a, z - a), pa.array(size), pa.array(whole.view(np.int64), mask=size == 0), pa.ListArray.from_arrays(pa.array(first), pa.array(gram[order][head].view(np.int64))), pa.array([x.tobytes() for x in parts.reshape(-1, PARTS)], pa.binary())],
+                    ["id", "row", "size", "set", "first", "parts"],
                 )
 
-    kind = texts.schema["id"].dataType.simpleString()
-    return stored(texts.mapInArrow(summarize, f"row long, id {kind}, size long, set long, first array<long>, parts binary"), "sets")
+    return stored(texts.mapInArrow(summarize, with_id(texts, "row long, size long, set long, first array<long>, parts binary")), "sets")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
@@ -138,15 +137,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, n: int, perce
     return stored(sides.select("a", "b", "grams_a", "grams_b").mapInArrow(overlap, "a long, b long"), "links")
 
 
-def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per row of `docs`: the id, n_shingles (size of its set) and component_id.
-
-    Words are runs without ASCII white space, lower-cased in ASCII; a set holds
-    the distinct n-grams, or all words as one if there are fewer than n. Two
-    documents link when 100 * intersection >= percent * union, and component_id
-    is the smallest id that links lead to. Null texts and texts without words
-    link with nothing. Equal sets count as one document until the end, so
-    copies are never paired; repeated rows are copies. Other columns are ignored.
+def _groups(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
+    """(id, row, size, least) per row of `docs`: its hash, the size of its set, and the id and hash of its group's first document.
 
     Sets that share an early member are first compared with one of them, which
     joins large groups of near copies without all their pairs. Then every pair
@@ -186,7 +178,28 @@ def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: st
             break
         everything = True
 
-    rooted = sets.join(groups.withColumnRenamed("id", "set"), "set", "left").select("id", "size", F.coalesce("component", "set").alias("root"))
+    rooted = sets.join(groups.withColumnRenamed("id", "set"), "set", "left").select("id", "row", "size", F.coalesce("component", "set").alias("root"))
     rooted = stored(rooted, "rooted")
-    least = rooted.where("root is not null").groupBy("root").agg(F.min("id").alias("least"))
-    return rooted.join(least, "root", "left").select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("least", "id").alias("component_id"))
+    least = rooted.where("root is not null").groupBy("root").agg(F.min(F.struct("id", "row")).alias("least"))
+    return rooted.join(least, "root", "left").select("id", "row", "size", F.coalesce("least", F.struct("id", "row")).alias("least"))
+
+
+def similar_documents(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of `docs`: the id, n_shingles (size of its set) and component_id.
+
+    Words are runs without ASCII white space, lower-cased in ASCII; a set holds
+    the distinct n-grams, or all words as one if there are fewer than n. Two
+    documents link when 100 * intersection >= percent * union, and component_id
+    is the smallest id that links lead to. Null texts and texts without words
+    link with nothing. Equal sets count as one document until the end, so
+    copies are never paired; repeated rows are copies. Other columns are ignored.
+    """
+    found = _groups(docs, n, percent, id_col, text_col)
+    return found.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("least.id").alias("component_id"))
+
+
+def without_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """`docs` with one row of each group that similar_documents finds: the one with the smallest id. Of repeated rows one stays."""
+    first = _groups(docs, n, percent, id_col, text_col).select("least.row").distinct()
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))).alias("row"))
+    return rows.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

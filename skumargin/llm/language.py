@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skumargin.llm.bilinear import ORDER, LogBilinear
-from skumargin.llm.shared import stored
+from skumargin.llm.shared import stored, with_id
 from skumargin.llm.textbytes import ALNUM, NOT_SPACE, HashIndex, column, prefix_hashes, row_groups, span_hashes, words
 
 END = np.uint64(0x1F3D5B79A2C4E6F8)  # stands for the end of a text among word hashes
@@ -129,11 +129,10 @@ def language_scores(docs: DataFrame, training: DataFrame, sample: int = 2000, id
                 rest = np.flatnonzero(~seen)
                 lists = np.searchsorted(rest, np.r_[0, stops]).astype(np.int32)
                 items = pa.StructArray.from_arrays([pa.array(word[rest].view(np.int64)), pa.array((logs[rest, 0] - log_mass[units[rest]]).astype(np.float32)), pa.array(logs[rest, 1].astype(np.float32))], ["word", "known", "unseen"])
-                yield pa.record_batch([pa.array(key + np.arange(z - a)), b.column("id").slice(a, z - a), pa.array(np.diff(np.r_[0, stops])), *map(pa.array, per_row), pa.ListArray.from_arrays(pa.array(lists), items)], ["key", "id", "n_tokens", "n_known", "base", "full", "rest"])
+                yield pa.record_batch([b.column("id").slice(a, z - a), pa.array(key + np.arange(z - a)), pa.array(np.diff(np.r_[0, stops])), *map(pa.array, per_row), pa.ListArray.from_arrays(pa.array(lists), items)], ["id", "key", "n_tokens", "n_known", "base", "full", "rest"])
                 key += z - a
 
-    kind = rows.schema["id"].dataType.simpleString()
-    scored = stored(rows.mapInArrow(score, f"key long, id {kind}, n_tokens long, n_known long, base double, full double, rest array<struct<word: long, known: float, unseen: float>>"), "scored")
+    scored = stored(rows.mapInArrow(score, with_id(rows, "key long, n_tokens long, n_known long, base double, full double, rest array<struct<word: long, known: float, unseen: float>>")), "scored")
     rest = scored.select("key", F.inline("rest")).join(counts.select("word", "n"), "word", "left")
     log = F.when(F.col("n").isNull(), F.col("unseen")).otherwise(F.col("known") + F.log(F.col("n") - discount))
     rest = rest.groupBy("key").agg(F.count("n").alias("more"), F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / size)).alias("more_base"), F.sum(log.cast("double")).alias("more_full"))

@@ -11,10 +11,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skumargin.llm.shared import stored
+from skumargin.llm.shared import stored, with_id
 from skumargin.llm.wordtokens import word_tokenizer
 
-PIECES = "id {id}, piece int, start long, length long, ids_crc32 long"
+PIECES = "piece int, start long, length long, ids_crc32 long"
 GROUP = 20_000  # pieces packed together by one task
 
 
@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                 crc = [zlib.crc32(raw[4 * a : 4 * (a + k)]) for a, k in zip(at.tolist(), length.tolist())]
                 yield pa.record_batch([b.column("id").take(pa.array(first + row)), pa.array(piece, pa.int32()), pa.array(start, pa.int64()), pa.array(length, pa.int64()), pa.array(crc, pa.int64())], ["id", "piece", "start", "length", "ids_crc32"])
 
-    return rows.mapInArrow(cut, PIECES.format(id=rows.schema["id"].dataType.simpleString()))
+    return rows.mapInArrow(cut, with_id(rows, PIECES))
 
 
 class OpenBins:
@@ -127,6 +127,6 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int
         group["sequence_id"] = group["group"] * (1 << 32) + number
         return group.drop(columns="group")
 
-    schema = PIECES.format(id=pieces.schema["id"].dataType.simpleString()) + ", offset long, sequence_id long"
+    schema = with_id(pieces, PIECES + ", offset long, sequence_id long")
     packed = pieces.select(key, "*").groupBy("group").applyInPandas(place, schema)
     return packed.select(F.col("id").alias(id_col), "piece", "start", "length", "ids_crc32", "sequence_id", "offset")

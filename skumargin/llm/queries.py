@@ -62,7 +62,8 @@ def _fold(fold: int):
 
 def toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels outside the held-out fold."""
-    scores = toxic.toxic_scores(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels").where(~_fold(0)))
+    docs = _table(spark, sf_dir, "documents")
+    scores = toxic.toxic_scores(docs, toxic.fit_toxicity(docs, _table(spark, sf_dir, "labels").where(~_fold(0))))
     return scores.select("doc_id", _fold(0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic_spans")
 
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skumargin.llm.shared import likely_members, stored
+from skumargin.llm.shared import likely_members, stored, with_id
 from skumargin.llm.textbytes import PIECE, column, prefix_hashes, ragged, rolling_hashes, row_groups, span_hashes
 
 RUNS = "row long, start int, places int, bucket long, context long"
@@ -146,8 +146,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, id_col: str = "doc_id", t
                 kept = [left[e - k : e] for e, k in zip(ends.tolist(), (np.diff(cuts) - removed).tolist())]
                 yield pa.record_batch([b.column("id").slice(a, z - a), pa.array(np.diff(cuts)), pa.array(removed), pa.array(runs), pa.array([hashlib.sha256(x).hexdigest() for x in kept]), pa.array([x.decode(errors="ignore") for x in kept], pa.string())], ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
-    kind = rows.schema["id"].dataType.simpleString()
     touched = likely_members(rows, spans, "row").join(spans, "row", "left")
     whole = likely_members(rows, spans, "row", members=False).select("id", F.octet_length("text").cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_removed"), F.lit(0).cast("long").alias("n_spans"), F.sha2("text", 256).alias("kept_sha256"), F.col("text").alias("kept_text"))
-    out = touched.select("id", "text", "spans").mapInArrow(cut, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string").union(whole)
+    out = touched.select("id", "text", "spans").mapInArrow(cut, with_id(rows, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")).union(whole)
     return out.withColumnRenamed("id", id_col)

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from skumargin.session import checkpoint_root
 
@@ -18,6 +19,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def with_id(rows: DataFrame, others: str) -> StructType:
+    """The schema of an output that starts with the column `id` of `rows`, whatever its type."""
+    return StructType([StructField("id", rows.schema["id"].dataType), *StructType.fromDDL(others)])
+
+
 def stored(frame: DataFrame, name: str, codec: str = "zstd") -> DataFrame:
     """Write a table once and read it back, so that a lost executor costs no recomputation."""
     path = new_folder(frame.sparkSession, name)

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skumargin.llm.shared import with_id
 from skumargin.llm.textbytes import ALNUM, column, ragged, row_groups, words
 
 MAX_TEST_BYTES = 64 << 20  # of test text, which every task holds
@@ -148,6 +149,5 @@ def contamination(docs: DataFrame, tests: DataFrame, window: int = 10, id_col: s
                         found[d].add(test.names[i])
                 yield pa.record_batch([b.column("id").slice(a, z - a), pa.array(np.diff(first)), pa.array(hit[first[1:]] - hit[first[:-1]]), pa.array([sorted(x) for x in found], pa.list_(pa.string())), pa.array(longest), pa.array(place)], ["id", "n_words", "n_hit", "items", "longest_words", "longest_start"])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    out = rows.mapInArrow(search, f"id {kind}, n_words long, n_hit long, items array<string>, longest_words long, longest_start long")
+    out = rows.mapInArrow(search, with_id(rows, "n_words long, n_hit long, items array<string>, longest_words long, longest_start long"))
     return out.withColumnRenamed("id", id_col)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skumargin.llm.huffman import Codebook, code_lengths
 from skumargin.llm.packing import with_end
-from skumargin.llm.shared import stored
+from skumargin.llm.shared import stored, with_id
 from skumargin.llm.wordtokens import word_tokenizer
 
 BLOCK = 1 << 19  # bytes of ids in a block; a longer document has a block of its own
@@ -37,7 +37,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, te
                 binary = pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(np.r_[0, ends * width].astype(np.int32)), pa.py_buffer(ids.astype(f"<u{width}"))])
                 yield pa.record_batch([b.column("id").slice(first, len(counts)), binary], ["id", "ids"])
 
-    return rows.mapInArrow(encode, f"id {rows.schema['id'].dataType.simpleString()}, ids binary")
+    return rows.mapInArrow(encode, with_id(rows, "ids binary"))
 
 
 def _ids(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skumargin.llm.shared import with_id
 from skumargin.llm.textbytes import ALNUM, column, mix, prefix_hashes, row_groups, span_hashes, words
 
 WEIGHTS = 18  # bits of a feature's place in the weight table
@@ -146,48 +147,64 @@ def fit_scale(x: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[flo
     return float(beta[0]), float(beta[1])
 
 
-def toxic_scores(docs: DataFrame, labels: DataFrame, sample: int = 6000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> DataFrame:
-    """One row per document: the id, score (0 to 1), and toxic_spans, the byte offsets of runs of toxic words.
+@dataclass
+class ToxicityModel:
+    """`share` of the labels are toxic; without labels of both classes there is no chain."""
+
+    share: float
+    chain: Chain | None = None
+    slope: float = 0.0
+    shift: float = 0.0
+
 
-    Learns from `labels` (id, 0 or 1) and the whole texts they name: at most
-    `sample` of them, a quarter of them toxic, picked by a hash of the id and
-    weighted back to the labels' own shares. Null labels are left out. With
-    labels of one class only, every document gets that share. A null or empty
-    text has no evidence and scores accordingly; other columns are ignored.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+    """Learn from `labels` (id, 0 or 1) and the whole texts they name.
+
+    At most `sample` texts are used, a quarter of them toxic, picked by a hash
+    of the id and weighted back to the labels' own shares. Null labels are left
+    out; of repeated ids one counts.
     """
-    spark = docs.sparkSession
     named = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("toxic")).where("id is not null and toxic is not null").dropDuplicates(["id"])
     totals = {bool(r["toxic"]): r["n"] for r in named.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
+    share = totals.get(True, 0) / max(sum(totals.values()), 1)
     picked = [named.where(F.col("toxic") == t).orderBy(F.xxhash64("id"), "id").limit(k) for t, k in ((1, sample // 4), (0, sample - sample // 4))]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    known = rows.join(F.broadcast(picked[0].union(picked[1])), "id").toArrow()  # both sides are bounded by `sample`
-
+    known = rows.join(F.broadcast(picked[0].union(picked[1])), "id").toArrow()  # `sample` texts
     data, offsets = column(known["text"])
     toxic = known["toxic"].to_numpy().astype(bool)
-    share = totals.get(True, 0) / max(sum(totals.values()), 1)
-    chain, scale = None, (0.0, 0.0)
-    if toxic.any() and not toxic.all():
-        starts, ends, _, first = words(data, offsets, ALNUM)
-        features = np.concatenate([word_features(data[offsets[a] : offsets[z]], starts[first[a] : first[z]] - offsets[a], ends[first[a] : first[z]] - offsets[a]) for a, z in row_groups(offsets)], axis=1)
-        doc = np.repeat(np.arange(len(toxic)), np.diff(first))
-        chain = fit_chain(features, first, label_words(features, doc, toxic))
-        weight = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
-        scale = fit_scale(evidence(chain.marginals(features, first), first), toxic, weight)
-        chain.weights = chain.weights.astype(np.float32)
-    shared = spark.sparkContext.broadcast((chain, scale))
+    if not toxic.any() or toxic.all():
+        return ToxicityModel(share)
+    starts, ends, _, first = words(data, offsets, ALNUM)
+    features = np.concatenate([word_features(data[offsets[a] : offsets[z]], starts[first[a] : first[z]] - offsets[a], ends[first[a] : first[z]] - offsets[a]) for a, z in row_groups(offsets)], axis=1)
+    doc = np.repeat(np.arange(len(toxic)), np.diff(first))
+    chain = fit_chain(features, first, label_words(features, doc, toxic))
+    weight = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
+    slope, shift = fit_scale(evidence(chain.marginals(features, first), first), toxic, weight)
+    chain.weights = chain.weights.astype(np.float32)
+    return ToxicityModel(share, chain, slope, shift)
+
+
+def toxic_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per row of `docs`: the id, score (0 to 1), and toxic_spans, the byte offsets of runs of toxic words.
+
+    Without a chain every document gets the share of toxic labels. A null or
+    empty text has no evidence and scores accordingly; other columns are ignored.
+    """
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chain, (slope, shift) = shared.value
+        model = shared.value
         for b in batches:
             data, offsets = column(b.column("text"))
             for a, z in row_groups(offsets):
                 part, cuts = data[offsets[a] : offsets[z]], offsets[a : z + 1] - offsets[a]
                 starts, ends, _, first = words(part, cuts, ALNUM)
-                if chain is None:
-                    p, scores = np.zeros(len(starts)), np.full(z - a, share)
+                if model.chain is None:
+                    p, scores = np.zeros(len(starts)), np.full(z - a, model.share)
                 else:
-                    p = chain.marginals(word_features(part, starts, ends), first)
-                    scores = 1 / (1 + np.exp(-slope * evidence(p, first) - shift))
+                    p = model.chain.marginals(word_features(part, starts, ends), first)
+                    scores = 1 / (1 + np.exp(-model.slope * evidence(p, first) - model.shift))
                 bad = np.flatnonzero(p >= 0.5)
                 owner = np.searchsorted(first, bad, "right") - 1
                 head = np.flatnonzero(np.r_[True, (np.diff(bad) > 1) | (np.diff(owner) > 0)][: len(bad)])
@@ -197,5 +214,4 @@ def toxic_scores(docs: DataFrame, labels: DataFrame, sample: int = 6000, id_col:
                 spans = pa.StructArray.from_arrays([pa.array(starts[bad[head]] - base), pa.array(ends[bad[tail]] - base)], ["start", "end"])
                 yield pa.record_batch([b.column("id").slice(a, z - a), pa.array(scores), pa.ListArray.from_arrays(pa.array(lists), spans)], ["id", "score", "toxic_spans"])
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(score, f"id {kind}, score double, toxic_spans array<struct<start: long, end: long>>").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(score, with_id(rows, "score double, toxic_spans array<struct<start: long, end: long>>")).withColumnRenamed("id", id_col)
