@@ -157,7 +157,7 @@ class ToxicityModel:
     shift: float = 0.0
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 6000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
     """Learn from `labels` (id, 0 or 1) and the whole texts they name.
 
     At most `sample` texts are used, a quarter of them toxic, picked by a hash
