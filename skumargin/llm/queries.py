@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skumargin.llm import jaccard, language, packing, repeats, suffixes, token_cache, token_files, url_rules
+from skumargin.llm import jaccard, language, neighbours, packing, repeats, suffixes, token_cache, token_files, url_rules
 from skumargin.llm import toxicity as toxic
 from skumargin.llm.shared import new_folder
 
@@ -81,3 +81,9 @@ URL_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/":
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Judge every page's url by the longest of URL_RULES that fits it."""
     return url_rules.judge_urls(_table(spark, sf_dir, "pages"), URL_RULES)
+
+
+def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link the embeddings with a cosine of 0.95 or more; the first of each group is kept."""
+    found = neighbours.similar_vectors(_table(spark, sf_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
