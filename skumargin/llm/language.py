@@ -15,7 +15,7 @@ from skumargin.llm.shared import stored, with_id
 from skumargin.llm.textbytes import ALNUM, NOT_SPACE, HashIndex, column, prefix_hashes, row_groups, span_hashes, words
 
 END = np.uint64(0x1F3D5B79A2C4E6F8)  # stands for the end of a text among word hashes
-FREQUENT = 1 << 20  # words whose counts every task holds; the others are looked up by a join
+FREQUENT = 1 << 18  # words whose counts every task holds; the others are looked up by a join
 OWN_UNITS, ENDINGS = 192, 63  # words with a unit of their own, and units for the others by how they end
 UNSEEN = OWN_UNITS + ENDINGS
 
