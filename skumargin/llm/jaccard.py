@@ -9,7 +9,6 @@ what is left is verified once per pair on whole sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,8 @@ from skumargin.llm.components import components
 from skumargin.llm.shared import likely_members, stored, with_id
 from skumargin.llm.textbytes import NOT_SPACE, column, mix, ngrams, row_groups, words
 
-FREQUENT = 1 << 20  # n-grams whose frequency orders the sets; all others count as rare
+FREQUENT = 1 << 21  # n-grams whose frequency orders the sets; all others count as rare
+HUBS = 8
 PARTS = 64  # ranges of hash values that the suffix filter counts
 
 
@@ -50,7 +50,7 @@ def _frequent(texts: DataFrame, n: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def often(held: list) -> pa.RecordBatch:
             gram, times = np.unique(np.concatenate(held), return_counts=True)
-            return pa.record_batch([pa.array(gram[times > 3].view(np.int64)), pa.array(times[times > 3])], ["gram", "n"])
+            return pa.record_batch([pa.array(gram[times > 1].view(np.int64)), pa.array(times[times > 1])], ["gram", "n"])
 
         held, total = [np.zeros(0, np.uint64)], 0
         for b in batches:
@@ -140,43 +140,37 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, n: int, perce
 def _groups(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """(id, row, size, least) per row of `docs`: its hash, the size of its set, and the id and hash of its group's first document.
 
-    Sets that share an early member are first compared with one of them, which
-    joins large groups of near copies without all their pairs. Then every pair
-    that is not yet connected is compared.
+    Sets that share an early member are first compared with up to HUBS of them,
+    which joins large groups of near copies without all their pairs. Then every
+    pair that is not yet connected is compared.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.xxhash64(F.col(id_col), text).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
     sets = _summaries(texts, n, percent)
     entries = sets.where("set is not null").select("set", "size", F.posexplode("first").alias("place", "gram"))
     shared = entries.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("gram")
-    entries = stored(entries.join(shared, "gram").distinct(), "entries")
-
-    links, groups, everything = [], None, False
-    while True:
-        if groups is None:
-            placed = entries.withColumn("group", F.col("set"))
-        else:
-            placed = entries.join(groups.withColumnRenamed("id", "set"), "set", "left").select(*entries.columns, F.coalesce("component", "set").alias("group"))
-        placed = stored(placed, "placed")
-        apart = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min(F.struct(F.xxhash64("set", F.lit(len(links))), "set", "size", "place", "group")).alias("one")).where("low < high")
-        if everything:
-            left = placed.join(apart.select("gram"), "gram")
-            right = left.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("set", "size", "place", "group")))
-        else:
-            left = placed
-            right = apart.select("gram", *(F.col(f"one.{c}").alias(f"{c}_b") for c in ("set", "size", "place", "group")))
-        met = left.join(right, "gram").where(F.col("group") != F.col("group_b")).where(F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent)
-        if everything:
-            met = met.where("set < set_b")
-        pairs = met.groupBy(F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")).agg(F.count("*").alias("common"), F.min(F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))).alias("rest"), F.first(F.col("size") + F.col("size_b")).alias("total"))
-        if everything:  # all common early members are known, and the others stand behind the last of them
-            pairs = pairs.where((F.col("common") + F.col("rest") - 1) * (100 + percent) >= F.col("total") * percent)
-        found = _verified(pairs.select("a", "b"), texts, sets, n, percent)
-        links.append(found)
-        groups = components(reduce(DataFrame.union, links))
-        if everything:
-            break
-        everything = True
+    shared = stored(shared, "shared")
+    entries = stored(likely_members(entries, shared, "gram").join(shared, "gram").distinct(), "entries")
+
+    # the length filter, and the positional one: what stands before a common member and from it on bounds the intersection
+    most = F.least("place", "place_b") + F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
+    alike = (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent) & (most * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent)
+    pair = F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")
+
+    some = entries.groupBy("gram", F.pmod("set", F.lit(HUBS))).agg(F.min(F.struct("set", "size", "place")).alias("hub"))
+    some = some.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in ("set", "size", "place")))
+    links = _verified(entries.join(some, "gram").where(F.col("set") != F.col("set_b")).where(alike).select(*pair).distinct(), texts, sets, n, percent)
+
+    groups = components(links).withColumnRenamed("id", "set")
+    placed = stored(entries.join(groups, "set", "left").select(*entries.columns, F.coalesce("component", "set").alias("group")), "placed")
+    apart = placed.groupBy("gram").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("gram")
+    left = placed.join(apart, "gram")
+    right = left.select("gram", *(F.col(c).alias(f"{c}_b") for c in ("set", "size", "place", "group")))
+    met = left.join(right, "gram").where("set < set_b and group <> group_b").where(alike)
+    rest = F.min(F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b")))  # members from the last common early one on
+    pairs = met.groupBy(*pair).agg((F.count("*") + rest - 1).alias("most"), F.first(F.col("size") + F.col("size_b")).alias("total"))
+    pairs = pairs.where(F.col("most") * (100 + percent) >= F.col("total") * percent)
+    groups = components(links.union(_verified(pairs.select("a", "b"), texts, sets, n, percent)))
 
     rooted = sets.join(groups.withColumnRenamed("id", "set"), "set", "left").select("id", "row", "size", F.coalesce("component", "set").alias("root"))
     rooted = stored(rooted, "rooted")
