@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skumargin.llm.components import components
-from skumargin.llm.shared import likely_members, stored, with_id
+from skumargin.llm.shared import likely_members, most_frequent, stored, with_id
 from skumargin.llm.textbytes import NOT_SPACE, column, mix, ngrams, row_groups, words
 
-FREQUENT = 1 << 21  # n-grams whose frequency orders the sets; all others count as rare
+FREQUENT = 1 << 20  # n-grams whose frequency orders the sets; all others count as rare
 HUBS = 8
 PARTS = 64  # ranges of hash values that the suffix filter counts
 
@@ -64,7 +64,7 @@ def _frequent(texts: DataFrame, n: int) -> np.ndarray:
         yield often(held)
 
     counts = texts.select("text").mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return counts.orderBy(F.desc("n"), "gram").limit(FREQUENT).toPandas()["gram"].to_numpy(np.int64).view(np.uint64)
+    return most_frequent(stored(counts, "frequent"), FREQUENT)["gram"].to_numpy(np.int64).view(np.uint64)
 
 
 def _summaries(texts: DataFrame, n: int, percent: int) -> DataFrame:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,3 +55,16 @@ def likely_members(frame: DataFrame, keys: DataFrame, key: str, members: bool =
             yield b.filter(pa.array(found == int(members)))
 
     return frame.mapInArrow(keep, frame.schema)
+
+
+def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
+    """The rows of `counts` (…, n) with the greatest n, in descending order; about `limit` of them at most.
+
+    A quantile sets the least n, so the driver receives only the rows it returns.
+    """
+    total = counts.count()
+    if total > limit:
+        least = counts.agg(F.percentile_approx("n", 1 - limit / total, 10_000)).first()[0]
+        counts = counts.where(F.col("n") > least)
+    found = counts.toPandas()
+    return found.sort_values(["n", found.columns[0]], ascending=[False, True], ignore_index=True)
