@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 
-ORDER, SIZE, NOISE, BATCH, EPOCHS = 3, 16, 64, 2048, 8
+ORDER, SIZE, NOISE, BATCH = 3, 16, 64, 2048
+EPOCHS, STEPS = 8, 1000  # whichever takes longer
+PRIOR = 5.0  # pull of the word vectors towards 0
 
 
 def _added(rows: np.ndarray, to: np.ndarray, n: int) -> np.ndarray:
@@ -47,7 +49,8 @@ class LogBilinear:
         offset = np.log(NOISE * np.maximum(shares, 1e-12)).astype(np.float32)
         weights = (self.bias, self.context, self.output, self.scale)
         squares = [np.full_like(w, 1e-6) for w in weights]
-        for epoch in range(EPOCHS):
+        epochs = max(EPOCHS, -(-STEPS * BATCH // max(len(units), BATCH)))
+        for epoch in range(epochs):
             order = rng.permutation(len(units))
             for i in range(0, len(order), BATCH):
                 own, past = units[order[i : i + BATCH]], before[order[i : i + BATCH]]
@@ -64,5 +67,6 @@ class LogBilinear:
                     np.stack([(back * self.context[past[:, j]]).sum(0) for j in range(ORDER)]),
                 )
                 for w, s, g in zip(weights, squares, slopes):
-                    s += (g / len(own)) ** 2
-                    w -= (0.1 / (1 + epoch / 4) * (g / len(own)) / np.sqrt(s)).astype(np.float32)
+                    g = g / len(own) + (PRIOR / len(units) * w if w is self.context or w is self.output else 0)
+                    s += g**2
+                    w -= (0.1 / (1 + 2 * epoch / epochs) * g / np.sqrt(s)).astype(np.float32)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skumargin.llm.bilinear import ORDER, LogBilinear
-from skumargin.llm.shared import stored, with_id
+from skumargin.llm.shared import most_frequent, stored, with_id
 from skumargin.llm.textbytes import ALNUM, NOT_SPACE, HashIndex, column, prefix_hashes, row_groups, span_hashes, words
 
 END = np.uint64(0x1F3D5B79A2C4E6F8)  # stands for the end of a text among word hashes
@@ -85,7 +85,7 @@ def language_scores(docs: DataFrame, training: DataFrame, sample: int = 2000, id
     rows, train = (x.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")) for x in (docs, training))
     counts = word_counts(train)
     total, distinct, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    kept = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).toPandas()
+    kept = most_frequent(counts, FREQUENT)
     known, n, ending = kept["word"].to_numpy(np.int64).view(np.uint64), kept["n"].to_numpy(np.float64), kept["ending"].to_numpy(np.int64)
     own = min(OWN_UNITS, len(known))
     discount = once / (once + 2 * twice) if once else 0.0
@@ -105,8 +105,8 @@ def language_scores(docs: DataFrame, training: DataFrame, sample: int = 2000, id
         word, units, stops = tokens(data, offsets)
         at = index.find(word)
         units = np.where(at >= 0, unit[at], units)
-        times = np.where(at >= 0, n[at], 1)
-        chance = np.random.default_rng(3).random(len(word)) < discount / times  # the share of a word's mass that the unseen get
+        rest = (distinct - len(n)) / max(total - n.sum(), 1)  # distinct words per token beyond the frequent ones
+        chance = np.random.default_rng(3).random(len(word)) < discount * np.where(at >= 0, 1 / n[at], rest)  # what the unseen get of a word's mass
         model.fit(_before(units, stops), np.where(chance, UNSEEN, units))
     log_share = np.log(np.maximum(n - discount, 1e-9)) - np.log(np.maximum(mass[unit], 1e-9))
     shared = spark.sparkContext.broadcast((model, index, n, unit, log_share, np.log(np.maximum(mass, 1e-9))))
@@ -123,8 +123,8 @@ def language_scores(docs: DataFrame, training: DataFrame, sample: int = 2000, id
                 seen = at >= 0
                 units = np.where(seen, unit[at] if len(n) else 0, units)
                 logs = model.log_probabilities(_before(units, stops), np.stack([units, np.full(len(units), UNSEEN)], 1)).astype(np.float64)
-                base = np.where(seen, np.log10((n[at] + 0.5) / size) if len(n) else 0, 0)
-                full = np.where(seen, logs[:, 0] + (log_share[at] if len(n) else 0), 0)
+                base = np.where(seen, np.log10((n[at] + 0.5) / size) if len(n) else 0.0, 0.0)
+                full = np.where(seen, logs[:, 0] + (log_share[at] if len(n) else 0.0), 0.0)
                 per_row = [np.diff(np.r_[0, np.cumsum(x)][np.r_[0, stops]]) for x in (seen, base, full)]
                 rest = np.flatnonzero(~seen)
                 lists = np.searchsorted(rest, np.r_[0, stops]).astype(np.int32)
