@@ -18,6 +18,7 @@ from skumargin.llm.components import components
 from skumargin.llm.shared import stored, with_id
 
 BLOCK = 2000  # vectors in one graph; larger cells have several, and each of their vectors is looked up in all
+TOGETHER = 100  # vectors looked up at once, which bounds the pairs held in memory
 DEGREE, POOL, FAR, BEAM = 24, 96, 16, 32
 
 
@@ -177,11 +178,13 @@ def _linked(vectors: DataFrame, centres: np.ndarray, overlap: int, cosine: float
         size = g["near"].str.len().to_numpy()
         graph = np.full((len(g), max(size.max(), 1)), -1)
         graph[np.repeat(np.arange(len(g)), size), np.arange(len(near)) - np.repeat(np.cumsum(size) - size, size)] = near
-        a, b = range_search(x, graph, y, cosine)
+        found = [range_search(x, graph, y[i : i + TOGETHER], cosine) for i in range(0, len(y), TOGETHER)]
+        a = np.concatenate([f[0] + i * TOGETHER for i, f in enumerate(found)])
+        b = np.concatenate([f[1] for f in found])
         other = q["id"].to_numpy()[a] != ids[b]
         a, b = a[other], b[other]
         # two vectors may meet in several cells: the first they have in common counts the link
-        left, right = np.array(q["cells"].tolist())[a], np.array(g["cells"].tolist())[b]
+        left, right = np.array(q["cells"].tolist(), np.int32)[a], np.array(g["cells"].tolist(), np.int32)[b]
         common = np.where((left[:, :, None] == right[:, None, :]).any(2), left, np.iinfo(np.int32).max).min(1) if len(a) else a
         links = np.bincount(a, g["copies"].to_numpy()[b] * (common == cell), len(q)).astype(np.int64)
         everyone = np.concatenate([q["id"].to_numpy(), ids])
