@@ -133,7 +133,7 @@ def exact_links(vectors: DataFrame, queries: np.ndarray, cosine: float) -> np.nd
                 total += (queries @ x.T >= cosine) @ f["copies"].to_numpy()
         yield pd.DataFrame({"query": np.arange(len(queries)), "n": total})
 
-    counts = vectors.select("v", "copies").mapInPandas(compare, "query int, n long").groupBy("query").agg(F.sum("n").alias("n")).toPandas()
+    counts = vectors.select("v", "copies").mapInPandas(compare, "query int, n long").groupBy("query").agg(F.sum("n").alias("n")).toArrow().to_pandas()
     return counts.set_index("query")["n"].reindex(range(len(queries)), fill_value=0).to_numpy()
 
 
@@ -216,9 +216,9 @@ def similar_vectors(table: DataFrame, cosine: float = 0.95, recall: float = 0.98
     n = vectors.count()
     if not n:
         return rows.select(F.col("name").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("name").alias("component_id"))
-    some = np.array(vectors.orderBy(F.xxhash64("id"), "id").limit(sample).select("v").toPandas()["v"].tolist())
+    some = np.array(vectors.orderBy(F.xxhash64("id"), "id").limit(sample).select("v").toArrow().to_pandas()["v"].tolist())
     centres = fit_centroids(some, max(1, min(n // (BLOCK // 4), len(some) // 10, 4096)))
-    checked = vectors.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(audited).toPandas()
+    checked = vectors.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(audited).toArrow().to_pandas()
     truth = exact_links(vectors, np.array(checked["v"].tolist()), cosine) - checked["copies"].to_numpy()
     for overlap in (2, 4, 8):
         found = _linked(vectors, centres, overlap, cosine)

@@ -43,7 +43,7 @@ def likely_members(frame: DataFrame, keys: DataFrame, key: str, members: bool =
     others, more of them the more keys there are, so it never changes a join.
     """
     place = F.shiftrightunsigned(F.col(key), 64 - FILTER_BITS)
-    words = keys.select(place.alias("p")).groupBy(F.shiftright("p", 3).alias("byte")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("p") % 8).cast("int"))).cast("short").alias("bits")).toPandas()
+    words = keys.select(place.alias("p")).groupBy(F.shiftright("p", 3).alias("byte")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1), (F.col("p") % 8).cast("int"))).cast("short").alias("bits")).toArrow().to_pandas()
     table = np.zeros(1 << FILTER_BITS - 3, np.uint8)
     table[words["byte"]] = words["bits"]
     shared = frame.sparkSession.sparkContext.broadcast(table)
@@ -66,5 +66,5 @@ def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
     if total > limit:
         least = counts.agg(F.percentile_approx("n", 1 - limit / total, 10_000)).first()[0]
         counts = counts.where(F.col("n") > least)
-    found = counts.toPandas()
+    found = counts.toArrow().to_pandas()
     return found.sort_values(["n", found.columns[0]], ascending=[False, True], ignore_index=True)

@@ -113,7 +113,7 @@ def contamination(docs: DataFrame, tests: DataFrame, window: int = 10, id_col: s
     size = tests.agg(F.sum(F.octet_length(test_text_col))).first()[0] or 0
     if size > MAX_TEST_BYTES:
         raise ValueError(f"the test items have {size} bytes of text; run parts of {MAX_TEST_BYTES} at most")
-    items = tests.select(F.col(test_id_col).cast("string").alias("id"), F.col(test_text_col).alias("text")).toPandas()
+    items = tests.select(F.col(test_id_col).cast("string").alias("id"), F.col(test_text_col).alias("text")).toArrow().to_pandas()
     shared = spark.sparkContext.broadcast(TestSuffixes(items, window))
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 

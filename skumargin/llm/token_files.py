@@ -65,7 +65,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         token = np.flatnonzero(total)
         yield pa.record_batch([pa.array(token), pa.array(total[token])], ["token", "n"])
 
-    counts = texts.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toPandas()  # at most the vocabulary
+    counts = texts.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).toArrow().to_pandas()  # at most the vocabulary
     lengths = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 0, np.int64)
     lengths[counts["token"]] = code_lengths(counts["n"].to_numpy())
     counts["bits"] = lengths[counts["token"]]
@@ -90,7 +90,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
 
 def read_token_files(spark: SparkSession, path: str, id_col: str = "doc_id") -> DataFrame:
     """Decode every block: per document its id, the ids before it in the corpus, its count and the CRC-32 of its ids as 32-bit integers."""
-    codes = spark.read.parquet(f"{path}/codes").toPandas()  # at most the vocabulary
+    codes = spark.read.parquet(f"{path}/codes").toArrow().to_pandas()  # at most the vocabulary
     lengths = np.zeros(int(codes["token"].max()) + 1 if len(codes) else 0, np.int64)
     lengths[codes["token"]] = codes["bits"]
     blocks = spark.read.parquet(f"{path}/blocks")
