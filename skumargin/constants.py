@@ -64,10 +64,9 @@ CATALOG_SEARCH_LIMIT = 250
 # of exactly these (tab, no-break space and the other Unicode spaces).
 WHITESPACE_CHARS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
-# Decimal type used for exact money and unit sums. Six fractional digits keep
-# every sheet value (pence, fractional units) exact while the running sums
-# stay in Spark's compact 64-bit decimal representation.
-SUM_DECIMAL = "decimal(18,6)"
+# Decimal type used for exact money and unit sums: eighteen digits before the
+# point and ten after it, with room for the sums of any number of lines.
+SUM_DECIMAL = "decimal(28,10)"
 
 # Sales measure columns, in sheet order.
 SALES_MEASURES = (

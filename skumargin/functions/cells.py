@@ -7,7 +7,7 @@ clean value without Python UDFs, so they stay inside whole-stage codegen:
 * ``sku_key``     ``text`` in upper case: the join key of every table.
 * ``number``      a plain decimal number, else a default (NaN, inf, ``1,234``,
                   ``£12.99``, ``#N/A`` all give the default).
-* ``exact``       the same number as an exact decimal, for sums.
+* ``exact_or_zero``  the same number as an exact decimal, for sums.
 * ``parse_date``  the six day/month orders the sheets use, then an ISO date
                   before the first space; anything else is null.
 * ``listing_sku`` maps a marketplace listing number to the SKU it names.
@@ -58,14 +58,24 @@ def sku_key_sql(x: str) -> str:
     return "upper({})".format(text_sql(x))
 
 
-def exact_sql(x: str) -> str:
-    # The decimal cast accepts an optional sign, digits, an optional fraction
-    # and an optional exponent; it rejects NaN, infinity, separators and junk.
-    return "try_cast({} AS {})".format(text_sql(x), SUM_DECIMAL)
+# An optional sign, digits with a point before, among or after them, an
+# optional exponent.
+_NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def number_sql(x: str) -> str:
-    return "CAST({} AS DOUBLE)".format(exact_sql(x))
+    t = text_sql(x)
+    value = "nullif(nullif(try_cast({} AS DOUBLE), double('Infinity')), double('-Infinity'))".format(t)
+    return "CASE WHEN {} RLIKE {} THEN {} END".format(t, sql_string(_NUMBER_SHAPE), value)
+
+
+def exact_or_zero_sql(x: str) -> str:
+    # A number too large for the decimal is an error, never a silent 0.
+    exact = "try_cast({} AS {})".format(text_sql(x), SUM_DECIMAL)
+    refuse = "raise_error(concat('number out of range: ', {}))".format(x)
+    return "coalesce({e}, CASE WHEN {n} IS NOT NULL THEN CAST({r} AS {d}) ELSE CAST(0 AS {d}) END)".format(
+        e=exact, n=number_sql(x), r=refuse, d=SUM_DECIMAL
+    )
 
 
 # Shapes a whole date cell may take, each with the Spark patterns tried in
@@ -180,14 +190,9 @@ def sku_key(name: str) -> Column:
     return F.expr(sku_key_sql(ident(name)))
 
 
-def exact(name: str) -> Column:
-    """The cell as an exact decimal, or null when it is not a plain number."""
-    return F.expr(exact_sql(ident(name)))
-
-
 def exact_or_zero(name: str) -> Column:
     """Exact decimal value of a measure cell, 0 when unreadable (for sums)."""
-    return F.expr("coalesce({}, CAST(0 AS {}))".format(exact_sql(ident(name)), SUM_DECIMAL))
+    return F.expr(exact_or_zero_sql(ident(name)))
 
 
 def number(name: str, default: float | None = None) -> Column:

@@ -11,7 +11,7 @@ from skumargin.constants import VAT_MULTIPLIER, WHITESPACE_CHARS
 
 _WS = "'" + WHITESPACE_CHARS + "'"
 _NUMBER_SHAPE = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
-DEC = "DECIMAL(18,6)"
+DEC = "DECIMAL(28,10)"
 VAT = "CAST({} AS DOUBLE)".format(VAT_MULTIPLIER)
 
 
@@ -35,7 +35,10 @@ def NDEC(x: str) -> str:
 
 def N(x: str, default: str | None = None) -> str:
     """Number cell as a double, ``default`` (SQL text) when unreadable."""
-    value = "CAST({} AS DOUBLE)".format(NDEC(x))
+    t = T(x)
+    value = "CASE WHEN regexp_full_match({t}, {shape}) AND isfinite(TRY_CAST({t} AS DOUBLE)) THEN TRY_CAST({t} AS DOUBLE) END".format(
+        t=t, shape=_NUMBER_SHAPE
+    )
     return value if default is None else "coalesce({}, {})".format(value, default)
 
 

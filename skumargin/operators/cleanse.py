@@ -19,15 +19,17 @@ from skumargin.functions import cells_sql as q
 from skumargin.sources.sheets import ROW_NO, fill_missing
 
 
-def _typed_sales(raw: DataFrame) -> DataFrame:
+def _typed_sales(raw: DataFrame, measure) -> DataFrame:
+    """Sales lines with a SKU and a readable date, each measure cell read by ``measure``."""
     raw = fill_missing(raw, SALES_MEASURES, "0")
-    return raw.select(
+    typed = raw.select(
         F.col(ROW_NO),
         cells.parse_date("sale_date").alias("sale_date"),
         cells.text("platform_name").alias("platform"),
         cells.sku_key("sku_code").alias("sku"),
-        *[cells.exact_or_zero(m).alias(m) for m in SALES_MEASURES],
+        *[measure(m).alias(m) for m in SALES_MEASURES],
     )
+    return typed.where(F.col("sku").isNotNull() & F.col("sale_date").isNotNull())
 
 
 def sales_fact(raw: DataFrame) -> DataFrame:
@@ -36,16 +38,12 @@ def sales_fact(raw: DataFrame) -> DataFrame:
     Missing measure columns (older exports) read as 0. Repeated lines stay
     separate rows: each line is one sale as entered.
     """
-    typed = _typed_sales(raw)
-    return typed.where(F.col("sku").isNotNull() & F.col("sale_date").isNotNull())
+    return _typed_sales(raw, cells.exact_or_zero)
 
 
 def clean_sales(raw: DataFrame) -> DataFrame:
     """The typed sales fact table as written: measures as doubles."""
-    fact = sales_fact(raw)
-    return fact.select(
-        ROW_NO, "sale_date", "platform", "sku", *[F.col(m).cast("double").alias(m) for m in SALES_MEASURES]
-    )
+    return _typed_sales(raw, lambda m: cells.number(m, 0.0))
 
 
 def with_sale_month(fact: DataFrame) -> DataFrame:

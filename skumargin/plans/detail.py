@@ -1,11 +1,11 @@
 """The nested dashboard payload per SKU.
 
-One row per SKU with its product card, the platform P&L of the three
-periods, the period summaries, the monthly trend, the merged price history
-and the price test. Every nested list is bounded by design (platforms x
-periods, 18 months, one point per sheet week), so ``collect_list`` never
-gathers raw sales lines: the flat lines stay in ``sales_detail``, and the
-payload carries their count.
+One row per SKU with its product card, its sales per day and platform, the
+platform P&L of the three periods, the period summaries, the monthly trend,
+the merged price history and the price test. Every nested list is bounded by
+the calendar (platforms x days, 18 months, one point per sheet week), so
+``collect_list`` never gathers raw sales lines; the flat lines stay in
+``sales_detail``. Any date range a user picks can be summed from the days.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skumargin.constants import WHITESPACE_CHARS
+from skumargin.constants import SALES_MEASURES, WHITESPACE_CHARS
 from skumargin.operators import pnl, trend, whatif
 from skumargin.plans.workbook import Workbook
 
@@ -44,9 +44,12 @@ def sku_detail(spark: SparkSession, root: str, skus: Iterable[str] | None = None
     history = _nest(wb.price_history(), "price_history", ("sequence",))
     test = whatif.price_test(wb.current_price(), wb.suggested_freight())
     tests = test.select("sku", F.struct(*[c for c in test.columns if c != "sku"]).alias("price_test"))
-    lines = fact.groupBy("sku").agg(F.count(F.lit(1)).cast("bigint").alias("sales_rows"))
+    day = fact.groupBy("sku", "sale_date", pnl.platform_label().alias("platform")).agg(
+        F.count(F.lit(1)).alias("lines"), *[F.sum(m).cast("double").alias(m) for m in SALES_MEASURES]
+    )
+    sales = _nest(day, "sales", ("sale_date", "platform"))
     card = universe.select("sku", F.struct(*[c for c in universe.columns if c != "sku"]).alias("snapshot"))
     out = card
-    for part in (lines, periods, summary, months, history, tests):
+    for part in (sales, periods, summary, months, history, tests):
         out = out.join(part, "sku", "left")
-    return out.withColumn("sales_rows", F.coalesce("sales_rows", F.lit(0).cast("bigint")))
+    return out

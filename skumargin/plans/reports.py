@@ -16,6 +16,7 @@ from skumargin.operators import (
     approx,
     arrivals,
     catalog,
+    drivers,
     freight,
     images,
     inventory,
@@ -29,6 +30,8 @@ from skumargin.operators import (
 )
 from skumargin.operators import cleanse
 from skumargin.plans.workbook import Workbook
+from skumargin.session import checkpoint_root
+from skumargin.sources import versions
 
 
 def _wb(spark: SparkSession, root: str) -> Workbook:
@@ -38,12 +41,25 @@ def _wb(spark: SparkSession, root: str) -> Workbook:
 # Cleansing and table builds.
 
 
+def _written(table: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write a table as a new committed version under the shared checkpoint folder, and read it back."""
+    spark = table.sparkSession
+    table_dir = "{}/reports/{}".format(checkpoint_root(spark), name)
+    version = versions.new_version(spark, table_dir)
+    rows = table.hint("rebalance", partition_by) if partition_by else table
+    path = versions.write_version(rows, table_dir, version, partition_by=partition_by)
+    versions.commit(spark, table_dir, version)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _wb(spark, root).clean_sales()
+    """The sales table, written partitioned by sale month."""
+    return _written(cleanse.with_sale_month(_wb(spark, root).clean_sales()), "sales", "sale_month").drop("sale_month")
 
 
 def rejected_sales_rows(spark: SparkSession, root: str) -> DataFrame:
-    return _wb(spark, root).rejected_sales()
+    """The rejected sales lines, written to a quarantine folder."""
+    return _written(_wb(spark, root).rejected_sales(), "rejected_sales")
 
 
 def sku_master_table(spark: SparkSession, root: str) -> DataFrame:
@@ -122,6 +138,16 @@ def platform_monthly_pnl(spark: SparkSession, root: str) -> DataFrame:
     return pnl.platform_monthly_pnl(_wb(spark, root).sales_fact())
 
 
+def profit_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    wb = _wb(spark, root)
+    return drivers.profit_change_drivers(wb.sales_fact(), wb.categories())
+
+
+def freight_accuracy_by_platform(spark: SparkSession, root: str) -> DataFrame:
+    wb = _wb(spark, root)
+    return drivers.freight_accuracy(wb.sales_fact(), wb.suggested_freight())
+
+
 def category_pnl(spark: SparkSession, root: str) -> DataFrame:
     wb = _wb(spark, root)
     return pnl.group_year_pnl(wb.sales_fact(), wb.categories(), "category")
@@ -169,7 +195,8 @@ def price_points(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_history(spark: SparkSession, root: str) -> DataFrame:
-    return _wb(spark, root).price_history()
+    """The merged price history, written as a table."""
+    return _written(_wb(spark, root).price_history(), "price_history")
 
 
 def price_moves(spark: SparkSession, root: str) -> DataFrame:

@@ -16,10 +16,7 @@ from pyspark.sql import functions as F
 from skumargin.operators import arrivals, catalog, cleanse, freight, images, inventory, prices, snapshot
 from skumargin.constants import SALES_MEASURES, SUM_DECIMAL
 from skumargin.sources import versions
-from skumargin.sources.sheets import ROW_NO, read_sheet, sheet_path, spread
-
-# Exports that grow with the business and are worth parsing in parallel.
-LARGE_SHEETS = ("platform_sales", "price_change")
+from skumargin.sources.sheets import ROW_NO, read_sheet, sheet_path
 
 
 class Workbook:
@@ -38,11 +35,7 @@ class Workbook:
 
     def raw(self, name: str) -> DataFrame:
         """A sheet export as text cells."""
-        def build() -> DataFrame:
-            df = read_sheet(self.spark, self.root, name, self.fmt)
-            return spread(df) if name in LARGE_SHEETS else df
-
-        return self._get("raw:" + name, build)
+        return self._get("raw:" + name, lambda: read_sheet(self.spark, self.root, name, self.fmt))
 
     def last_update(self, names=("platform_sales", "sku_sheet", "inventory_report", "image_sheet")) -> Column:
         """Latest modification time of the given exports (a scalar subquery over file metadata)."""

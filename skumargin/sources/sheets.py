@@ -130,21 +130,6 @@ def read_sheet(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     return as_text(df)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    Cell cleaning is CPU-bound, so an export stored as one unsplittable block
-    would otherwise be parsed by a single task. Lines are hashed on
-    ``row_no`` (unique), which spreads them evenly and deterministically, so a
-    retried task sees the same lines. Large inputs already have at least as
-    many splits as cores and are returned unchanged (no shuffle).
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target, ROW_NO)
-    return df
-
-
 def read_grid_csv(spark: SparkSession, path: str, header_rows: int = 2) -> tuple[DataFrame, DataFrame]:
     """A headerless sheet grid exported as CSV (such as the weekly price sheet),
     split into its header rows and its data rows.

@@ -50,7 +50,7 @@ def _start(agg: DataFrame, finish, out_dir: str, checkpoint_dir: str, available_
     writer = (
         agg.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda state, epoch: versions.publish(finish(state), out_dir, sequence=epoch))
+        .foreachBatch(lambda state, epoch: versions.publish(finish(state), out_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

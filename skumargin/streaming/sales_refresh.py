@@ -10,11 +10,10 @@ version. Because a rewrite is keyed by ``row_no``, replaying a batch after a
 failure gives the same months again rather than adding rows twice; the
 stream's checkpoint records which files were consumed, so a restart resumes
 after the last committed batch. Late lines with old dates simply touch old
-months. Every ``compact_every`` batches the whole table is written as one
-full version, so readers never scan a long chain of patches.
+months. No batch reads or writes any other month.
 
-After each batch the data set health summary (date span, line count, last
-refresh) is published next to the table.
+After each batch the data set health summary (date span, SKUs sold, line
+count, last refresh) is published next to the table.
 """
 
 from __future__ import annotations
@@ -33,7 +32,6 @@ SALES_CELLS = ("sale_date", "platform_name", "sku_code", *SALES_MEASURES)
 SALES_EXPORT_SCHEMA = StructType(
     [StructField(ROW_NO, LongType(), False)] + [StructField(c, StringType(), True) for c in SALES_CELLS]
 )
-COMPACT_EVERY = 50
 
 
 def read_sales(spark: SparkSession, out_dir: str) -> DataFrame | None:
@@ -46,42 +44,50 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return versions.read_partitioned(spark, out_dir + "/quarantine", "batch")
 
 
-def refresh_months(batch: DataFrame, out_dir: str, epoch_id: int, compact_every: int = COMPACT_EVERY) -> None:
+def refresh_months(batch: DataFrame, out_dir: str, epoch_id: int) -> None:
     """Merge one batch of raw sales lines into the month-partitioned sales table."""
     spark = batch.sparkSession
     table_dir = out_dir + "/sales"
     rejected = rejected_sales(batch).withColumn("batch", F.lit(epoch_id).cast("bigint"))
     if rejected.take(1):
-        quarantine_version = versions.new_version(epoch_id)
+        quarantine_version = versions.new_version(spark, out_dir + "/quarantine")
         versions.write_version(rejected, out_dir + "/quarantine", quarantine_version, partition_by="batch")
-        versions.commit(spark, out_dir + "/quarantine", quarantine_version, full=False)
+        versions.commit(spark, out_dir + "/quarantine", quarantine_version, full=False, partitions=[str(epoch_id)])
 
     fresh = with_sale_month(clean_sales(batch))
-    months = [r["sale_month"] for r in fresh.select("sale_month").distinct().collect()]
-    current = read_sales(spark, out_dir)
-    compact = current is not None and compact_every > 0 and epoch_id % compact_every == compact_every - 1
-    if months or compact:
-        if current is None:
-            merged = fresh
-        elif compact:
-            merged = current.unionByName(fresh)
-        else:
-            merged = current.where(F.col("sale_month").isin(months)).unionByName(fresh)
+    months = sorted(r["sale_month"] for r in fresh.select("sale_month").distinct().collect())
+    if months:
+        current = versions.read_partitioned(spark, table_dir, "sale_month", months)
+        merged = fresh if current is None else current.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM")).unionByName(fresh)
         # One row per line: a replayed batch or a re-sent line is kept once.
-        merged = merged.dropDuplicates([ROW_NO]).sortWithinPartitions("sale_month", "sku")
-        version = versions.new_version(epoch_id)
-        versions.write_version(merged, table_dir, version, partition_by="sale_month")
-        versions.commit(spark, table_dir, version, full=current is None or compact, months=sorted(months))
-
-    table = read_sales(spark, out_dir)
-    if table is not None:
-        meta = table.agg(
-            F.min("sale_date").alias("data_start"),
-            F.max("sale_date").alias("data_end"),
-            F.count(F.lit(1)).cast("bigint").alias("sales_rows"),
-            F.current_timestamp().alias("last_update"),
+        merged = merged.dropDuplicates([ROW_NO]).hint("rebalance", "sale_month").sortWithinPartitions("sale_month", "sku")
+        version = versions.new_version(spark, table_dir)
+        path = versions.write_version(merged, table_dir, version, partition_by="sale_month")
+        written = spark.read.parquet(path)
+        months_now = written.groupBy(F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
+            F.count(F.lit(1)).alias("n"), F.min("sale_date").cast("string").alias("first"), F.max("sale_date").cast("string").alias("last")
         )
-        versions.publish(meta, out_dir + "/meta", sequence=epoch_id)
+        summary = {r["month"]: [r["n"], r["first"], r["last"]] for r in months_now.collect()}
+        versions.commit(spark, table_dir, version, full=False, partitions=months, summary=summary)
+        publish_meta(spark, out_dir, written)
+
+
+def publish_meta(spark: SparkSession, out_dir: str, written: DataFrame) -> None:
+    """Refresh the health summary from the months' commit records and the list of SKUs sold so far."""
+    skus = written.select("sku").distinct()
+    if versions.commits(spark, out_dir + "/skus"):
+        skus = skus.union(versions.read_current(spark, out_dir + "/skus")).distinct()
+    versions.publish(skus, out_dir + "/skus")
+    latest = versions.partition_versions(versions.commits(spark, out_dir + "/sales"))
+    months = [record["summary"][month] for month, record in latest.items()]
+    meta = versions.read_current(spark, out_dir + "/skus").agg(
+        F.lit(min(m[1] for m in months)).cast("date").alias("data_start"),
+        F.lit(max(m[2] for m in months)).cast("date").alias("data_end"),
+        F.count(F.lit(1)).alias("sku_count"),
+        F.lit(sum(m[0] for m in months)).cast("bigint").alias("sales_rows"),
+        F.current_timestamp().alias("last_update"),
+    )
+    versions.publish(meta, out_dir + "/meta")
 
 
 def start_sales_refresh(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,

@@ -28,7 +28,7 @@ from skumargin.operators.arrivals import (
     merge_containers,
     with_merge_priority,
 )
-from skumargin.operators.cleanse import sku_master_lines
+from skumargin.operators.cleanse import latest_by_key, sku_master_lines
 from skumargin.sources import versions
 from skumargin.sources.sheets import ROW_NO
 from skumargin.streaming.running_totals import use_rocksdb_state
@@ -67,23 +67,30 @@ def start_arrivals_upsert(spark: SparkSession, workbook_lines: DataFrame, landin
     def merge(snapshot: DataFrame, epoch: int) -> None:
         arrived = snapshot.select("_w.*")
         table = merge_containers(workbook_lines.unionByName(arrived))
-        versions.publish(table, out_dir, sequence=epoch)
+        versions.publish(table, out_dir)
 
     return _finish(state.writeStream.outputMode("complete").foreachBatch(merge), checkpoint_dir, available_now)
 
 
 def start_master_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Upsert streamed SKU sheet lines into the product master at ``out_dir``."""
-    use_rocksdb_state(spark)
+    """Upsert streamed SKU sheet lines into the product master at ``out_dir``.
+
+    The table keeps each row's ``row_no``, so a later line wins also over rows
+    that were there before the stream; rows without one count as the oldest.
+    """
     reader = spark.readStream.schema(text_schema(SKU_SHEET_CELLS))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     lines = sku_master_lines(reader.parquet(landing_dir))
     values = [c for c in lines.columns if c not in ("sku", ROW_NO)]
-    state = lines.groupBy("sku").agg(F.max_by(F.struct(*values), F.col(ROW_NO)).alias("_last"))
 
-    def write(snapshot: DataFrame, epoch: int) -> None:
-        versions.publish(snapshot.select("sku", *["_last.{}".format(c) for c in values]), out_dir, sequence=epoch)
+    def merge(batch: DataFrame, epoch: int) -> None:
+        table = batch.select("sku", ROW_NO, *values)
+        if versions.commits(spark, out_dir):
+            before = versions.read_current(spark, out_dir)
+            number = F.col(ROW_NO) if ROW_NO in before.columns else F.lit(-1).cast("bigint")
+            table = table.union(before.select("sku", number.alias(ROW_NO), *values))
+        versions.publish(latest_by_key(table.withColumn("line", F.col(ROW_NO)), "sku", "line").drop("line"), out_dir)
 
-    return _finish(state.writeStream.outputMode("complete").foreachBatch(write), checkpoint_dir, available_now)
+    return _finish(lines.writeStream.foreachBatch(merge), checkpoint_dir, available_now)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 from pathlib import Path
 
 import duckdb
@@ -12,6 +13,10 @@ import pandas as pd
 from skumargin.sources.sheets import SHEETS
 
 
+def data_dir() -> Path:
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
 def duck_for(folder: Path) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     for name in SHEETS:

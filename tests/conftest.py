@@ -6,18 +6,13 @@ comes from the ``TEST_DATA_DIR`` environment variable.
 
 from __future__ import annotations
 
-import os
 import tempfile
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-from compare import duck_for
-
-
-def data_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from compare import data_dir, duck_for
 
 
 @pytest.fixture(scope="session")

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import data_dir
+from compare import data_dir
 from skumargin.operators import approx, catalog, quality, trend
 from skumargin.plans import reports
 from skumargin.plans.workbook import Workbook

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
+import pytest
 
 from skumargin.functions import cells
 
@@ -34,6 +34,15 @@ def test_number_accepts_plain_numbers_only(spark):
     assert one_column(spark, ["x", "7"], cells.number) == [None, 7.0]
 
 
+def test_large_and_small_numbers_keep_their_value(spark):
+    values = ["1234567890123.5", "0.12345678", "1e-7", "123456789012345678", "1e400"]
+    assert one_column(spark, values, cells.number) == [1234567890123.5, 0.12345678, 1e-7, 123456789012345678.0, None]
+    got = one_column(spark, values[:4], cells.exact_or_zero)
+    assert [str(x) for x in got] == ["1234567890123.5000000000", "0.1234567800", "1.000E-7", "123456789012345678.0000000000"]
+    with pytest.raises(Exception, match="number out of range"):
+        one_column(spark, ["1e30"], cells.exact_or_zero)
+
+
 def test_parse_date_orders(spark):
     values = {
         "2024-05-08": D(2024, 5, 8),
@@ -75,17 +84,22 @@ def test_listing_sku(spark):
     assert dict(zip(values, got)) == values
 
 
-def test_week_number_matches_sunday_start_rule(spark):
-    days = [D(2024, 1, 1) + dt.timedelta(days=i) for i in range(0, 800, 3)]
-    df = spark.createDataFrame([(d,) for d in days], "d date")
-    got = [r[0] for r in df.select(cells.week_number("d")).collect()]
-
-    def expected(d):
-        jan1 = D(d.year, 1, 1)
-        week1 = jan1 - dt.timedelta(days=(jan1.weekday() + 1) % 7)
-        return (d - week1).days // 7 + 1
-
-    assert got == [expected(d) for d in days]
+def test_week_number_starts_on_sunday(spark):
+    weeks = {
+        D(2022, 1, 1): 1,  # a Saturday: week 1 has one day
+        D(2022, 1, 2): 2,
+        D(2022, 12, 31): 53,
+        D(2023, 1, 1): 1,  # a Sunday
+        D(2023, 1, 7): 1,
+        D(2023, 1, 8): 2,
+        D(2024, 1, 6): 1,  # a leap year that starts on a Monday
+        D(2024, 1, 7): 2,
+        D(2024, 2, 29): 9,
+        D(2024, 7, 4): 27,
+        D(2024, 12, 29): 53,
+    }
+    df = spark.createDataFrame([(d,) for d in weeks], "d date")
+    assert {r[0]: r[1] for r in df.select("d", cells.week_number("d")).collect()} == weeks
 
 
 def test_price_label(spark):

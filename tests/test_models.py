@@ -93,8 +93,12 @@ def test_nested_detail_round_trips(spark, sf001):
     flat = reports.period_platform_pnl(spark, str(sf001)).where(F.col("sku").isin(skus)).toPandas()
     months = reports.monthly_trend(spark, str(sf001)).where(F.col("sku").isin(skus)).toPandas()
     lines = reports.clean_sales(spark, str(sf001)).where(F.col("sku").isin(skus)).groupBy("sku").count().toPandas()
+    picked = reports.range_platform_pnl(spark, str(sf001), "2023-03-01", "2024-02-29").toPandas()
     for r in nested:
         assert len(r.periods) == (flat.sku == r.sku).sum()
         assert sorted(p.month for p in r.trend) == sorted(months[months.sku == r.sku].month)
-        assert r.sales_rows == int(lines[lines.sku == r.sku]["count"].iloc[0])
+        assert sum(s.lines for s in r.sales) == int(lines[lines.sku == r.sku]["count"].iloc[0])
+        days = [s for s in r.sales if dt.date(2023, 3, 1) <= s.sale_date <= dt.date(2024, 2, 29)]
+        total = picked[(picked.sku == r.sku) & picked.is_total]
+        assert np.isclose(sum(s.sales_amt for s in days), total.sales_amt.sum())
         assert r.snapshot is not None and r.price_test is not None

@@ -6,13 +6,13 @@ import tempfile
 
 from skumargin.operators.cleanse import clean_sales
 from skumargin.sources import versions
-from skumargin.streaming import sales_refresh
+from skumargin.streaming import sales_refresh, upserts
 
 
 def test_uncommitted_version_is_invisible(spark):
     table = tempfile.mkdtemp(prefix="versions-") + "/t"
     first = versions.publish(spark.createDataFrame([(1,)], "x int"), table)
-    versions.write_version(spark.createDataFrame([(2,)], "x int"), table, versions.new_version())
+    versions.write_version(spark.createDataFrame([(2,)], "x int"), table, versions.new_version(spark, table))
     assert [r.x for r in versions.read_current(spark, table).collect()] == [1]
     second = versions.publish(spark.createDataFrame([(3,)], "x int"), table)
     assert second > first
@@ -22,12 +22,12 @@ def test_uncommitted_version_is_invisible(spark):
 def test_patches_replace_whole_partitions(spark):
     table = tempfile.mkdtemp(prefix="versions-") + "/t"
     base = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "p string, x int")
-    v1 = versions.new_version(0)
+    v1 = versions.new_version(spark, table)
     versions.write_version(base, table, v1, partition_by="p")
-    versions.commit(spark, table, v1, full=True)
-    v2 = versions.new_version(1)
+    versions.commit(spark, table, v1, full=True, partitions=["a", "b"])
+    v2 = versions.new_version(spark, table)
     versions.write_version(spark.createDataFrame([("a", 9)], "p string, x int"), table, v2, partition_by="p")
-    versions.commit(spark, table, v2, full=False)
+    versions.commit(spark, table, v2, full=False, partitions=["a"])
     got = sorted((r.p, r.x) for r in versions.read_partitioned(spark, table, "p").collect())
     assert got == [("a", 9), ("b", 3)]
 
@@ -36,10 +36,10 @@ def test_refresh_is_idempotent_under_replay(spark, sf001):
     out = tempfile.mkdtemp(prefix="refresh-")
     raw = spark.read.parquet(str(sf001 / "platform_sales.parquet"))
     first, second = raw.randomSplit([0.5, 0.5], seed=3)
-    sales_refresh.refresh_months(first, out, 0, compact_every=2)
-    sales_refresh.refresh_months(first, out, 0, compact_every=2)
-    sales_refresh.refresh_months(second, out, 1, compact_every=2)
-    sales_refresh.refresh_months(second, out, 1, compact_every=2)
+    sales_refresh.refresh_months(first, out, 0)
+    sales_refresh.refresh_months(first, out, 0)
+    sales_refresh.refresh_months(second, out, 1)
+    sales_refresh.refresh_months(second, out, 1)
     table = sales_refresh.read_sales(spark, out)
     want = clean_sales(raw)
     assert table.count() == want.count()
@@ -48,6 +48,19 @@ def test_refresh_is_idempotent_under_replay(spark, sf001):
     quarantine = sales_refresh.read_quarantine(spark, out)
     assert quarantine.select("row_no").distinct().count() == quarantine.count()
     log = versions.commits(spark, out + "/sales")
-    assert log[0]["full"] and any(c["full"] for c in log[1:])
+    fresh = clean_sales(second).select("sale_date").distinct().collect()
+    assert log[-1]["partitions"] == sorted({"{:%Y-%m}".format(r.sale_date) for r in fresh})
     meta = versions.read_current(spark, out + "/meta").first()
-    assert meta.sales_rows == want.count()
+    assert meta.sales_rows == want.count() and meta.sku_count == want.select("sku").distinct().count()
+
+
+def test_master_upsert_keeps_rows_that_were_there(spark):
+    folder = tempfile.mkdtemp(prefix="master-")
+    old = spark.createDataFrame([("A", None, 1.0, 1.0), ("B", None, 2.0, 2.0)], "sku string, first_arrival_date date, cogs double, grade double")
+    versions.publish(old, folder + "/out")
+    for start, lines in enumerate([[(5, "b", None, "7", "3"), (3, "c", None, "8", "3")], [(4, "b", None, "9", "4")]]):
+        spark.createDataFrame(lines, upserts.text_schema(upserts.SKU_SHEET_CELLS)).write.mode("append").parquet(folder + "/landing")
+        # a new checkpoint each time: the table alone says which line is the latest
+        upserts.start_master_upsert(spark, folder + "/landing", folder + "/out", folder + "/checkpoint{}".format(start)).awaitTermination()
+    got = {r.sku: r.cogs for r in versions.read_current(spark, folder + "/out").collect()}
+    assert got == {"A": 1.0, "B": 7.0, "C": 8.0}
