@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -90,22 +92,23 @@ def with_merge_priority(lines: DataFrame) -> DataFrame:
     )
 
 
-def merge_containers(lines: DataFrame) -> DataFrame:
+def merge_containers(lines: DataFrame, columns: Iterable[str] = CONTAINER_COLUMNS) -> DataFrame:
     """One row per merge key (invoice, SKU, inbound date, quantity; nulls equal),
     the highest-priority line winning. An aggregate, so repeated keys combine
     map-side."""
+    columns = list(columns)
     keyed = with_merge_priority(lines)
     return (
         keyed.groupBy(*MERGE_KEY)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in CONTAINER_COLUMNS]), F.col("priority")).alias("_w"))
-        .select(*["_w.{}".format(c) for c in CONTAINER_COLUMNS])
+        .agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.col("priority")).alias("_w"))
+        .select(*["_w.{}".format(c) for c in columns])
     )
 
 
-def container_merge(raw_workbook: DataFrame, raw_arrivals: DataFrame) -> DataFrame:
-    """Workbook shipment lines merged with arrived live-sheet lines."""
+def container_merge(raw_workbook: DataFrame, raw_arrivals: DataFrame, status: str = ARRIVED_STATUS) -> DataFrame:
+    """Workbook shipment lines merged with the live-sheet lines that have the given status."""
     workbook = container_lines(raw_workbook, SOURCE_WORKBOOK).where(F.col("sku").isNotNull())
-    return merge_containers(workbook.unionByName(arrived_lines(raw_arrivals)))
+    return merge_containers(workbook.unionByName(arrived_lines(raw_arrivals, status)))
 
 
 def latest_arrival(containers: DataFrame) -> DataFrame:

@@ -1,17 +1,15 @@
 """Upserts by key as corrected dimension lines stream in.
 
 * ``start_arrivals_upsert``: arrived lines of the live arrival sheet replace
-  the container table row of their shipment (merge key as in the batch
-  merge). The workbook lines are loaded once, as a static table; the
-  streamed arrival lines are reduced per merge key in the state store
-  (the later line wins, whatever order the lines arrive in), and each
-  trigger merges that state with the workbook lines by key.
+  the container table row of their shipment (merge key as in the batch merge).
 * ``start_master_upsert``: product master lines replace the row of their SKU,
   the line with the larger ``row_no`` winning even when its cells are blank.
 
-Progress and state live in the stream checkpoint, so a restart resumes with
-no line lost or applied twice. Each trigger publishes a new committed
-version of the table (``skumargin.sources.versions``).
+Each trigger merges its lines with the table as it stands and publishes a new
+committed version (``skumargin.sources.versions``). The tables keep every
+row's ``row_no``, so the order in which lines arrive does not matter, a
+replayed batch changes nothing, and rows from an earlier load stay. The stream
+checkpoint holds the progress, so a restart resumes with no line lost.
 """
 
 from __future__ import annotations
@@ -23,15 +21,12 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from skumargin.operators.arrivals import (
     CONTAINER_COLUMNS,
-    MERGE_KEY,
     arrived_lines,
     merge_containers,
-    with_merge_priority,
 )
 from skumargin.operators.cleanse import latest_by_key, sku_master_lines
 from skumargin.sources import versions
 from skumargin.sources.sheets import ROW_NO
-from skumargin.streaming.running_totals import use_rocksdb_state
 
 CONTAINER_CELLS = ("invoice_number", "sku", "inbound_time", "latest_batch_arrival_date", "qty", "product_type", "status")
 SKU_SHEET_CELLS = ("sku_master", "first_arrival_date", "cogs", "grade")
@@ -55,21 +50,23 @@ def start_arrivals_upsert(spark: SparkSession, workbook_lines: DataFrame, landin
     ``workbook_lines`` are the cleaned workbook container lines
     (``container_lines`` of the workbook sheet with a SKU).
     """
-    use_rocksdb_state(spark)
     reader = spark.readStream.schema(text_schema(CONTAINER_CELLS))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    live = with_merge_priority(arrived_lines(reader.parquet(landing_dir)))
-    state = live.groupBy(*MERGE_KEY).agg(
-        F.max_by(F.struct(ROW_NO, *[F.col(c) for c in CONTAINER_COLUMNS]), F.col("priority")).alias("_w")
-    )
+    columns = [ROW_NO, *CONTAINER_COLUMNS]
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        lines = workbook_lines.select(columns).union(batch.select(columns))
+        if versions.commits(spark, out_dir):
+            lines = lines.union(_with_row_no(versions.read_current(spark, out_dir)).select(columns))
+        versions.publish(merge_containers(lines, columns), out_dir)
+
+    return _finish(arrived_lines(reader.parquet(landing_dir)).writeStream.foreachBatch(merge), checkpoint_dir, available_now)
 
-    def merge(snapshot: DataFrame, epoch: int) -> None:
-        arrived = snapshot.select("_w.*")
-        table = merge_containers(workbook_lines.unionByName(arrived))
-        versions.publish(table, out_dir)
 
-    return _finish(state.writeStream.outputMode("complete").foreachBatch(merge), checkpoint_dir, available_now)
+def _with_row_no(table: DataFrame) -> DataFrame:
+    """Rows of a table that was loaded without line numbers count as the oldest."""
+    return table if ROW_NO in table.columns else table.withColumn(ROW_NO, F.lit(-1).cast("bigint"))
 
 
 def start_master_upsert(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
@@ -88,9 +85,7 @@ def start_master_upsert(spark: SparkSession, landing_dir: str, out_dir: str, che
     def merge(batch: DataFrame, epoch: int) -> None:
         table = batch.select("sku", ROW_NO, *values)
         if versions.commits(spark, out_dir):
-            before = versions.read_current(spark, out_dir)
-            number = F.col(ROW_NO) if ROW_NO in before.columns else F.lit(-1).cast("bigint")
-            table = table.union(before.select("sku", number.alias(ROW_NO), *values))
+            table = table.union(_with_row_no(versions.read_current(spark, out_dir)).select("sku", ROW_NO, *values))
         versions.publish(latest_by_key(table.withColumn("line", F.col(ROW_NO)), "sku", "line").drop("line"), out_dir)
 
     return _finish(lines.writeStream.foreachBatch(merge), checkpoint_dir, available_now)
