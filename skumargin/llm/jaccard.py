@@ -152,9 +152,9 @@ def _groups(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -
     shared = stored(shared, "shared")
     entries = stored(likely_members(entries, shared, "gram").join(shared, "gram").distinct(), "entries")
 
-    # the length filter, and the positional one: what stands before a common member and from it on bounds the intersection
-    most = F.least("place", "place_b") + F.least(F.col("size") - F.col("place"), F.col("size_b") - F.col("place_b"))
-    alike = (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent) & (most * (100 + percent) >= (F.col("size") + F.col("size_b")) * percent)
+    # the length filter, and the positional one: a pair that shares enough members has the first of them this early in both
+    needed = F.ceil((F.col("size") + F.col("size_b")) * percent / (100 + percent) - 1e-6)
+    alike = (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent) & (F.col("place") + needed <= F.col("size")) & (F.col("place_b") + needed <= F.col("size_b"))
     pair = F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")
 
     some = entries.groupBy("gram", F.pmod("set", F.lit(HUBS))).agg(F.min(F.struct("set", "size", "place")).alias("hub"))
