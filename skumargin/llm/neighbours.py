@@ -1,6 +1,7 @@
 """Finds near-identical vectors with robust-pruned neighbour graphs over overlapping clusters.
 
-Vectors are dealt to their nearest centroids. Each cell builds a flat graph
+Vectors are dealt to the cells of their nearest centroids; centroids among
+vectors that link with each other share a cell. Each cell builds flat graphs
 over its vectors; the neighbour lists that a vector has in several cells are
 united. Every vector is then looked up in the graphs of its cells: a greedy
 search from the medoid finds its surroundings, and the range grows over the
@@ -104,8 +105,9 @@ def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, cosine:
         found.append((who, node))
         step = graph[node]
         ok = (step >= 0) & ~seen[who[:, None], step]
-        pairs = np.unique(np.repeat(who, ok.sum(1)) * n + step[ok])
-        who, node = pairs // n, pairs % n
+        ahead = np.zeros((q, n), bool)
+        ahead[np.repeat(who, ok.sum(1)), step[ok]] = True
+        who, node = np.nonzero(ahead)
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int))
 
 
@@ -122,6 +124,15 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         root = new
 
 
+def joined_cells(sample: np.ndarray, centres: np.ndarray, cosine: float) -> np.ndarray:
+    """The cell of each centroid: those whose vectors have at least this cosine on average share one, also by way of others."""
+    own = (sample @ centres.T).argmax(1)
+    size = np.bincount(own, minlength=len(centres))[:, None]
+    sums = np.stack([np.bincount(own, sample[:, d], len(centres)) for d in range(sample.shape[1])], 1)
+    means = np.where(size > 0, sums / np.maximum(size, 1), centres)
+    return np.unique(_roots(len(centres), *np.nonzero(means @ means.T >= cosine)), return_inverse=True)[1]
+
+
 def exact_links(vectors: DataFrame, queries: np.ndarray, cosine: float) -> np.ndarray:
     """For each query vector, how many rows of `vectors` (v, copies) reach the cosine, by comparing all."""
 
@@ -137,16 +148,24 @@ def exact_links(vectors: DataFrame, queries: np.ndarray, cosine: float) -> np.nd
     return counts.set_index("query")["n"].reindex(range(len(queries)), fill_value=0).to_numpy()
 
 
-def _linked(vectors: DataFrame, centres: np.ndarray, overlap: int, cosine: float) -> DataFrame:
-    """(id, links, root) per vector and cell: neighbours found there, and a vector that they lead to."""
-    shared = vectors.sparkSession.sparkContext.broadcast(centres)
+def _linked(vectors: DataFrame, centres: np.ndarray, cell_of: np.ndarray, overlap: int, cosine: float) -> DataFrame:
+    """(id, common, cell, links, root): neighbours of a vector found in a cell, and a vector that they lead to.
+
+    Links are counted apart by the cells that both vectors are in: `common` has a bit for each of the vector's cells.
+    """
+    order = np.argsort(cell_of, kind="stable")
+    shared = vectors.sparkSession.sparkContext.broadcast((centres[order], np.searchsorted(cell_of[order], np.arange(cell_of.max() + 1))))
 
     def deal(frames):
+        centres, first = shared.value
         for f in frames:
             if len(f):
-                near = np.array(f["v"].tolist()) @ shared.value.T
+                near = np.maximum.reduceat(np.array(f["v"].tolist()) @ centres.T, first, 1)
                 k = min(overlap, near.shape[1])
-                yield f.assign(cells=np.sort(np.argpartition(-near, k - 1, 1)[:, :k], 1).tolist())
+                cells = np.sort(np.argpartition(-near, k - 1, 1)[:, :k], 1)
+                away = np.arccos(np.clip(np.take_along_axis(near, cells, 1), -1, 1))
+                within = away <= away.min(1, keepdims=True) + 2 * np.arccos(cosine) + 1e-6  # no linked vector has its nearest centroid beyond
+                yield f.assign(cells=[c[w].tolist() for c, w in zip(cells, within)])
 
     dealt = vectors.mapInPandas(deal, with_id(vectors, "v array<double>, copies long, cells array<int>")).select("*", F.explode("cells").alias("cell"))
     sizes = dealt.groupBy("cell").agg((F.floor((F.count("*") - 1) / BLOCK) + 1).cast("int").alias("blocks"))
@@ -171,28 +190,34 @@ def _linked(vectors: DataFrame, centres: np.ndarray, overlap: int, cosine: float
 
     def search(g: pd.DataFrame, q: pd.DataFrame) -> pd.DataFrame:
         if not len(g) or not len(q):
-            return pd.DataFrame({"id": [], "links": [], "root": []})
+            return pd.DataFrame({"id": [], "common": [], "cell": [], "links": [], "root": []})
         ids, cell = g["id"].to_numpy(), g["cell"].iloc[0]
         x, y = np.array(g["v"].tolist()), np.array(q["v"].tolist())
         near = pd.Index(ids).get_indexer(np.concatenate(g["near"].to_numpy()))
         size = g["near"].str.len().to_numpy()
         graph = np.full((len(g), max(size.max(), 1)), -1)
         graph[np.repeat(np.arange(len(g)), size), np.arange(len(near)) - np.repeat(np.cumsum(size) - size, size)] = near
-        found = [range_search(x, graph, y[i : i + TOGETHER], cosine) for i in range(0, len(y), TOGETHER)]
-        a = np.concatenate([f[0] + i * TOGETHER for i, f in enumerate(found)])
-        b = np.concatenate([f[1] for f in found])
-        other = q["id"].to_numpy()[a] != ids[b]
-        a, b = a[other], b[other]
-        # two vectors may meet in several cells: the first they have in common counts the link
-        left, right = np.array(q["cells"].tolist(), np.int32)[a], np.array(g["cells"].tolist(), np.int32)[b]
-        common = np.where((left[:, :, None] == right[:, None, :]).any(2), left, np.iinfo(np.int32).max).min(1) if len(a) else a
-        links = np.bincount(a, g["copies"].to_numpy()[b] * (common == cell), len(q)).astype(np.int64)
-        everyone = np.concatenate([q["id"].to_numpy(), ids])
-        root = _roots(len(everyone), a, len(q) + b)
-        return pd.DataFrame({"id": everyone, "links": np.append(links, np.zeros(len(g), np.int64)), "root": everyone[root]})
+        names, copies, everyone = q["id"].to_numpy(), g["copies"].to_numpy(), np.concatenate([q["id"].to_numpy(), ids])
+        left, right = (pd.DataFrame(t["cells"].tolist()).fillna(none).to_numpy(np.int32) for t, none in ((q, -1), (g, -2)))
+        classes, counted, joined = 1 << left.shape[1], [], []
+        for i in range(0, len(y), TOGETHER):
+            a, b = range_search(x, graph, y[i : i + TOGETHER], cosine)
+            other = names[a + i] != ids[b]
+            a, b = a[other], b[other]
+            common = sum((left[a + i, j, None] == right[b]).any(1).astype(np.int64) << j for j in range(left.shape[1]))
+            links = np.bincount(a * classes + common, copies[b]).astype(np.int64)
+            at = np.flatnonzero(links)
+            counted.append((names[i + at // classes], at % classes, links[at]))
+            root = _roots(len(everyone), a + i, len(q) + b)
+            at = np.flatnonzero(root != np.arange(len(root)))
+            joined.append((at, root[at]))
+        who, common, links = (np.concatenate(c) for c in zip(*counted))
+        root = everyone[_roots(len(everyone), *(np.concatenate(j) for j in zip(*joined)))]
+        none = np.zeros(len(everyone), np.int64)
+        return pd.DataFrame({"id": np.r_[everyone, who], "common": np.r_[none, common], "cell": cell, "links": np.r_[none, links], "root": np.r_[root, who]})
 
     keys = ("cell", "graph", "part")
-    return stored(nodes.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(search, "id long, links long, root long"), "found")
+    return stored(nodes.groupBy(*keys).cogroup(queries.groupBy(*keys)).applyInPandas(search, "id long, common int, cell int, links long, root long"), "found")
 
 
 def similar_vectors(table: DataFrame, cosine: float = 0.95, recall: float = 0.98, id_col: str = "vec_id", vector_col: str = "embedding", sample: int = 20_000, audited: int = 500) -> DataFrame:
@@ -203,7 +228,9 @@ def similar_vectors(table: DataFrame, cosine: float = 0.95, recall: float = 0.98
     those of another size than most. Equal vectors count as one until the end.
     Centroids are fitted on `sample` vectors picked by hash; all are indexed.
     `audited` vectors are compared with all others, and where the search found
-    less than `recall` of their links it is done again with more overlap.
+    less than `recall` of their links it is done again with more overlap and
+    wider cells; if that is still too little, an error is raised. The time for
+    a group of vectors that all link grows with the square of its size.
     """
     v = F.transform(F.col(vector_col), lambda x: x.cast("double"))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda s, x: s + x * x))
@@ -220,12 +247,16 @@ def similar_vectors(table: DataFrame, cosine: float = 0.95, recall: float = 0.98
     centres = fit_centroids(some, max(1, min(n // (BLOCK // 4), len(some) // 10, 4096)))
     checked = vectors.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(audited).toArrow().to_pandas()
     truth = exact_links(vectors, np.array(checked["v"].tolist()), cosine) - checked["copies"].to_numpy()
-    for overlap in (2, 4, 8):
-        found = _linked(vectors, centres, overlap, cosine)
-        links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    for overlap, width in ((2, 1), (4, 1.5), (8, 2)):
+        cell_of = joined_cells(some, centres, np.cos(min(width * np.arccos(cosine), np.pi)))
+        found = _linked(vectors, centres, cell_of, overlap, cosine)
+        # each cell that two vectors share looks for their link: the one that found most of such links counts
+        links = found.groupBy("id", "common", "cell").agg(F.sum("links").alias("links")).groupBy("id", "common").agg(F.max("links").alias("links")).groupBy("id").agg(F.sum("links").alias("links"))
         seen = links.join(F.broadcast(table.sparkSession.createDataFrame(checked[["id"]])), "id").agg(F.sum("links")).first()[0]
-        if seen >= recall * truth.sum() or overlap >= len(centres):
+        if seen >= recall * truth.sum():
             break
+    else:
+        raise RuntimeError(f"the search found {seen} of {truth.sum()} links of {len(checked)} audited vectors, less than the wanted share of {recall}")
     groups = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     out = rows.join(vectors.select("id", "copies").join(links, "id"), "id", "left").join(groups, "id", "left")
     out = stored(out.select("name", (F.col("copies") - 1 + F.col("links")).alias("links"), F.coalesce("component", "id").alias("root")), "linked")

@@ -6,8 +6,10 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from corpus import Groups
+from skumargin.llm import neighbours
 from skumargin.llm.components import components
 from skumargin.llm.neighbours import similar_vectors
 from skumargin.llm.url_rules import judge_urls
@@ -35,6 +37,20 @@ def test_similar_vectors(spark):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_links_of_a_group_larger_than_many_cells(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 80)  # a centroid for every 20 vectors
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(2400, 32))
+    x[:1000] = x[0] + 0.15 * rng.normal(size=(1000, 32))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (x @ x.T >= 0.95).sum(1) - 1
+    table = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    got = np.array([r["n_links"] for r in similar_vectors(table).orderBy("vec_id").collect()])
+    assert (got <= expected).all() and got.sum() >= 0.98 * expected.sum()
+    with pytest.raises(RuntimeError, match="audited"):
+        similar_vectors(table.where("vec_id < 300"), recall=1.01)
+
+
 def test_components_of_chains_hubs_and_pairs(spark):
     rng = random.Random(2)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 140)] + [(rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(60)] + [(7, 7), (8, None)]
