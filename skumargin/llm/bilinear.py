@@ -5,7 +5,6 @@ from __future__ import annotations
 import numpy as np
 
 ORDER, SIZE, NOISE, BATCH = 3, 16, 64, 2048
-EPOCHS, STEPS = 8, 1000  # whichever takes longer
 PRIOR = 5.0  # pull of the word vectors towards 0
 
 
@@ -24,10 +23,15 @@ class LogBilinear:
 
     def __init__(self, shares: np.ndarray, seed: int = 1):
         rng = np.random.default_rng(seed)
+        self.shares = np.maximum(shares, 1e-9) / np.maximum(shares, 1e-9).sum()
         self.bias = np.log(np.maximum(shares, 1e-9)).astype(np.float32)
         self.context = rng.normal(0, 0.1, (len(shares) + 1, SIZE)).astype(np.float32)  # the last row stands before a text
         self.output = rng.normal(0, 0.1, (len(shares), SIZE)).astype(np.float32)
         self.scale = np.ones((ORDER, SIZE), np.float32)
+        self.squares = [np.full_like(w, 1e-6) for w in self.weights()]
+
+    def weights(self) -> tuple[np.ndarray, ...]:
+        return self.bias, self.context, self.output, self.scale
 
     def predict(self, before: np.ndarray) -> np.ndarray:
         return sum(self.context[before[:, j]] * self.scale[j] for j in range(ORDER))
@@ -42,31 +46,40 @@ class LogBilinear:
             out[i : i + BATCH] = own - np.log(np.exp(z, out=z).sum(1, keepdims=True))
         return out
 
-    def fit(self, before: np.ndarray, units: np.ndarray, seed: int = 2) -> None:
-        """Tell each word from NOISE units drawn by their shares, in steps scaled per weight."""
-        rng, shares = np.random.default_rng(seed), np.exp(self.bias.astype(np.float64))
-        shares /= shares.sum()
-        offset = np.log(NOISE * np.maximum(shares, 1e-12)).astype(np.float32)
-        weights = (self.bias, self.context, self.output, self.scale)
-        squares = [np.full_like(w, 1e-6) for w in weights]
-        epochs = max(EPOCHS, -(-STEPS * BATCH // max(len(units), BATCH)))
-        for epoch in range(epochs):
-            order = rng.permutation(len(units))
-            for i in range(0, len(order), BATCH):
-                own, past = units[order[i : i + BATCH]], before[order[i : i + BATCH]]
-                noise = rng.choice(len(shares), NOISE, p=shares)
-                guess = self.predict(past)
-                true = 1 / (1 + np.exp(np.clip(offset[own] - (guess * self.output[own]).sum(1) - self.bias[own], -30, 30))) - 1
-                false = 1 / (1 + np.exp(np.clip(offset[noise] - guess @ self.output[noise].T - self.bias[noise], -30, 30)))
-                back = true[:, None] * self.output[own] + false @ self.output[noise]
-                units_met = np.r_[own, noise]
-                slopes = (
-                    np.bincount(units_met, np.r_[true, false.sum(0)], len(self.bias)),
-                    _added(np.concatenate([back * s for s in self.scale]), past.T.ravel(), len(self.context)),
-                    _added(np.r_[true[:, None] * guess, false.T @ guess], units_met, len(self.output)),
-                    np.stack([(back * self.context[past[:, j]]).sum(0) for j in range(ORDER)]),
-                )
-                for w, s, g in zip(weights, squares, slopes):
-                    g = g / len(own) + (PRIOR / len(units) * w if w is self.context or w is self.output else 0)
-                    s += g**2
-                    w -= (0.1 / (1 + 2 * epoch / epochs) * g / np.sqrt(s)).astype(np.float32)
+    def fit(self, before: np.ndarray, units: np.ndarray, rate: float, total: int, rng: np.random.Generator) -> None:
+        """Tell each word, once, from NOISE units drawn by their shares, in steps scaled per weight; `total` words are learned from in all."""
+        offset = np.log(NOISE * self.shares).astype(np.float32)
+        order = rng.permutation(len(units))
+        for i in range(0, len(order), BATCH):
+            own, past = units[order[i : i + BATCH]], before[order[i : i + BATCH]]
+            noise = rng.choice(len(self.shares), NOISE, p=self.shares)
+            guess, met, drawn = self.predict(past), self.output[own], self.output[noise]
+            true = 1 / (1 + np.exp(np.clip(offset[own] - np.einsum("ij,ij->i", guess, met) - self.bias[own], -30, 30))) - 1
+            false = guess @ drawn.T
+            false += self.bias[noise] - offset[noise]
+            np.clip(false, -30, 30, out=false)
+            np.exp(np.negative(false, out=false), out=false)
+            false += 1
+            np.reciprocal(false, out=false)
+            back = true[:, None] * met + false @ drawn
+            by_place = [_added(back, past[:, j], len(self.context)) for j in range(ORDER)]
+            units_met = np.r_[own, noise]
+            slopes = (
+                np.bincount(units_met, np.r_[true, false.sum(0)], len(self.bias)),
+                sum(g * s for g, s in zip(by_place, self.scale)),
+                _added(np.r_[true[:, None] * guess, false.T @ guess], units_met, len(self.output)),
+                np.stack([(g * self.context).sum(0) for g in by_place]),
+            )
+            for w, s, g in zip(self.weights(), self.squares, slopes):
+                g = g / len(own) + (PRIOR / total * w if w is self.context or w is self.output else 0)
+                s += g**2
+                w -= (rate * g / np.sqrt(s)).astype(np.float32)
+
+    def state(self) -> np.ndarray:
+        """All weights, and below them the sums of squared slopes."""
+        return np.stack([np.concatenate([x.ravel() for x in part]) for part in (self.weights(), self.squares)]).astype(np.float64)
+
+    def restore(self, state: np.ndarray) -> None:
+        for part, values in zip((self.weights(), self.squares), state):
+            for x, v in zip(part, np.split(values, np.cumsum([x.size for x in part])[:-1])):
+                x[:] = v.reshape(x.shape)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skumargin.llm.bilinear import ORDER, LogBilinear
+from skumargin.llm.bilinear import BATCH, ORDER, LogBilinear
 from skumargin.llm.shared import most_frequent, stored, with_id
 from skumargin.llm.textbytes import ALNUM, NOT_SPACE, HashIndex, column, prefix_hashes, row_groups, span_hashes, words
 
@@ -18,6 +20,9 @@ END = np.uint64(0x1F3D5B79A2C4E6F8)  # stands for the end of a text among word h
 FREQUENT = 1 << 18  # words whose counts every task holds; the others are looked up by a join
 OWN_UNITS, ENDINGS = 192, 63  # words with a unit of their own, and units for the others by how they end
 UNSEEN = OWN_UNITS + ENDINGS
+ROUNDS, STEPS = 8, 125  # rounds of learning, and the least steps of a task in each
+ONE_PASS = 4_000_000  # tokens from which on each text is learned from in one round only, not in all
+HELD = 500_000  # tokens that a task learns from at once
 
 
 def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -66,7 +71,58 @@ def _before(units: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.stack([np.where(place > j, padded[ORDER - 1 - j : len(units) + ORDER - 1 - j], UNSEEN + 1) for j in range(ORDER)], 1)
 
 
-def language_scores(docs: DataFrame, training: DataFrame, sample: int = 2000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def fit_units(model: LogBilinear, coded: DataFrame, total: int) -> None:
+    """Fit the model on all texts of `coded` (units: one byte per token), `total` tokens in all.
+
+    In each round every task learns from its texts, starting from the same
+    weights. A weight's new value is the tasks' mean, each counted by how much
+    its texts had to say about that weight, so what only few texts show is kept.
+    """
+    shares = ROUNDS if total >= ONE_PASS else 1
+    for r in range(ROUNDS):
+        start = coded.sparkSession.sparkContext.broadcast(model)
+        rate = 0.1 / (1 + 2 * r / ROUNDS)
+
+        def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part = TaskContext.get().partitionId()
+            own, rng = copy.deepcopy(start.value), np.random.default_rng([r, part])
+            before, held, size, row, steps = own.state(), [], 0, 0, 0
+
+            def step() -> int:
+                units = np.frombuffer(b"".join(held), np.uint8).astype(np.int64)
+                past = _before(units, np.cumsum([len(x) for x in held]))
+                passes = 1 if steps else max(1, -(-STEPS * BATCH // max(len(units), BATCH)))
+                for _ in range(passes):
+                    own.fit(past, units, rate, total, rng)
+                return steps + passes
+
+            for b in batches:
+                for text in b.column("units").to_pylist():
+                    row += 1
+                    if row % shares == r % shares:
+                        held.append(text)
+                        size += len(text)
+                        if size >= HELD:
+                            steps = step()
+                            held, size = [], 0
+            if held:
+                steps = step()
+            if steps:
+                after = own.state()
+                told = after[1] - before[1]
+                yield pa.record_batch([pa.array([part % 32]), pa.array([np.concatenate([told * after[0], told, told**2]).tolist()])], ["part", "sums"])
+
+        def add(f: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame({"sums": [np.sum(f["sums"].tolist(), 0)]})
+
+        sums = coded.mapInArrow(learn, "part long, sums array<double>").groupBy("part").applyInPandas(add, "sums array<double>").toArrow().to_pandas()["sums"]
+        if len(sums):
+            weighted, told, squared = np.sum(sums.tolist(), 0).reshape(3, -1)
+            old, some = model.state(), np.maximum(told, 1e-300)
+            model.restore(np.stack([np.where(told > 0, weighted / some, old[0]), old[1] + squared / some]))
+
+
+def language_scores(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: the id, n_tokens, n_known, train_tokens, base_score and score.
 
     Tokens are runs without ASCII white space, lower-cased in ASCII, and one end.
@@ -75,8 +131,7 @@ def language_scores(docs: DataFrame, training: DataFrame, sample: int = 2000, id
     log10 probability; as in the base, all unseen words are one event. It is the
     probability of a word's unit, given the words before it, times the word's
     share of its unit. Shares and the mass of the unseen come from all training
-    texts by absolute discounting; the unit model is fitted on `sample` whole
-    training texts, picked by hash.
+    texts by absolute discounting, and the unit model is fitted on all of them.
 
     A null or empty text is its end alone. Repeated rows each get a row. With
     no training text everything is unseen and both scores are 0.
@@ -100,14 +155,24 @@ def language_scores(docs: DataFrame, training: DataFrame, sample: int = 2000, id
     model = LogBilinear(np.maximum(mass, 0) / max(total, 1))
     index = HashIndex()
     index.add(known)
-    data, offsets = column(train.orderBy(F.xxhash64("id", "text"), "id").limit(sample).select("text").toArrow()["text"])
     if total:
-        word, units, stops = tokens(data, offsets)
-        at = index.find(word)
-        units = np.where(at >= 0, unit[at], units)
         rest = (distinct - len(n)) / max(total - n.sum(), 1)  # distinct words per token beyond the frequent ones
-        chance = np.random.default_rng(3).random(len(word)) < discount * np.where(at >= 0, 1 / n[at], rest)  # what the unseen get of a word's mass
-        model.fit(_before(units, stops), np.where(chance, UNSEEN, units))
+        words_known = spark.sparkContext.broadcast((index, n, unit))
+
+        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index, n, unit = words_known.value
+            rng = np.random.default_rng([3, TaskContext.get().partitionId()])
+            for b in batches:
+                data, offsets = column(b.column("text"))
+                for a, z in row_groups(offsets):
+                    word, units, stops = tokens(data[offsets[a] : offsets[z]], offsets[a : z + 1] - offsets[a])
+                    at = index.find(word)
+                    units = np.where(at >= 0, unit[at], units)
+                    chance = rng.random(len(word)) < discount * np.where(at >= 0, 1 / n[at], rest)  # what the unseen get of a word's mass
+                    units = np.where(chance, UNSEEN, units).astype(np.uint8).tobytes()
+                    yield pa.record_batch([pa.array([units[i:j] for i, j in zip([0, *stops[:-1].tolist()], stops.tolist())], pa.binary())], ["units"])
+
+        fit_units(model, stored(train.select("text").mapInArrow(code, "units binary"), "units"), total)
     log_share = np.log(np.maximum(n - discount, 1e-9)) - np.log(np.maximum(mass[unit], 1e-9))
     shared = spark.sparkContext.broadcast((model, index, n, unit, log_share, np.log(np.maximum(mass, 1e-9))))
     size = total + 0.5 * (distinct + 1)

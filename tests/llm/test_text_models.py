@@ -72,6 +72,14 @@ def test_language_scores(spark, monkeypatch):
     assert tuple(empty) == (0.0, 0.0)
 
 
+def test_language_of_a_single_training_text_is_learned(spark):
+    rng = random.Random(4)  # invented words: many short texts of one language, and one text that counts in another
+    docs = [(i, " ".join(f"ba{rng.randrange(100)}en" for _ in range(5))) for i in range(6000)]
+    counting = " ".join(f"zo{k % 40}ux" for k in range(3000))
+    got = language.language_scores(frame(spark, [(1, counting[:2000])]), frame(spark, [*docs, (7001, counting)])).first()
+    assert got["score"] > 0.7 * got["base_score"]
+
+
 def test_unit_probabilities_add_up():
     model = language.LogBilinear(np.full(40, 1 / 40))
     before = np.random.default_rng(1).integers(0, 41, (7, 3))
