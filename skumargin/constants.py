@@ -64,9 +64,11 @@ CATALOG_SEARCH_LIMIT = 250
 # of exactly these (tab, no-break space and the other Unicode spaces).
 WHITESPACE_CHARS = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
-# Decimal type used for exact money and unit sums: eighteen digits before the
-# point and ten after it, with room for the sums of any number of lines.
-SUM_DECIMAL = "decimal(28,10)"
+# Decimal type used for exact money and unit sums: twenty digits before the
+# point and ten after it, with room for the sums of a hundred million of the
+# largest amounts. A larger cell counts as the largest amount.
+SUM_DECIMAL = "decimal(30,10)"
+LARGEST_SUMMAND = "99999999999999983616"
 
 # Sales measure columns, in sheet order.
 SALES_MEASURES = (

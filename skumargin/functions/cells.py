@@ -21,10 +21,12 @@ so building a wide projection costs one call per column.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skumargin.constants import SUM_DECIMAL, WHITESPACE_CHARS
+from skumargin.constants import LARGEST_SUMMAND, SUM_DECIMAL, WHITESPACE_CHARS
 
 
 def sql_string(value: str) -> str:
@@ -54,60 +56,85 @@ def text_sql(x: str) -> str:
     return "nullif(btrim({}, {}), '')".format(x, _WS)
 
 
+def column_text_sql(name: str) -> str:
+    """``text_sql`` of a column. A cell that starts and ends with a visible ASCII
+    character needs no trimming, which is slow."""
+    x = ident(name)
+    return "CASE WHEN left({x}, 1) BETWEEN '!' AND '~' AND right({x}, 1) BETWEEN '!' AND '~' THEN {x} ELSE {t} END".format(x=x, t=text_sql(x))
+
+
 def sku_key_sql(x: str) -> str:
     return "upper({})".format(text_sql(x))
 
 
+def _apart_sql(rule: Callable[[str], str], x: str) -> str:
+    """``rule`` applied to ``x`` by a lambda, for the few cells that need the whole rule.
+
+    A lambda stays out of the generated code of the scan, which the JVM only
+    compiles while it is small (8000 bytes a method).
+    """
+    return "get(transform(array({}), cell -> {}), 0)".format(x, rule("cell"))
+
+
 # An optional sign, digits with a point before, among or after them, an
-# optional exponent.
+# optional exponent. Most number cells are plain amounts and need no more.
 _NUMBER_SHAPE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_PLAIN_AMOUNT = r"^-?[0-9]{1,20}(\.[0-9]{1,10})?$"
+
+
+def _number_of_any_shape_sql(x: str) -> str:
+    t = "btrim({}, {})".format(x, _WS)
+    value = "CAST({} AS DOUBLE)".format(t)
+    return "CASE WHEN {t} RLIKE {s} THEN CASE WHEN abs({v}) < double('Infinity') THEN {v} END END".format(t=t, s=sql_string(_NUMBER_SHAPE), v=value)
+
+
+def exact_sql(number: str) -> str:
+    """A double as an exact decimal, 0 when null. One beyond the decimal's range
+    counts as the largest amount, so that a pasted tracking number stops no
+    report and stays visible in it."""
+    return "CAST(greatest(least(coalesce({}, 0D), {m}D), -{m}D) AS {d})".format(number, m=LARGEST_SUMMAND, d=SUM_DECIMAL)
 
 
 def number_sql(x: str) -> str:
-    t = text_sql(x)
-    value = "nullif(nullif(try_cast({} AS DOUBLE), double('Infinity')), double('-Infinity'))".format(t)
-    return "CASE WHEN {} RLIKE {} THEN {} END".format(t, sql_string(_NUMBER_SHAPE), value)
+    return "CASE WHEN {x} RLIKE {s} THEN CAST({x} AS DOUBLE) WHEN {x} <> '' THEN {other} END".format(
+        x=x, s=sql_string(_PLAIN_AMOUNT), other=_apart_sql(_number_of_any_shape_sql, x)
+    )
 
 
 def exact_or_zero_sql(x: str) -> str:
-    # A number too large for the decimal is an error, never a silent 0.
-    exact = "try_cast({} AS {})".format(text_sql(x), SUM_DECIMAL)
-    refuse = "raise_error(concat('number out of range: ', {}))".format(x)
-    return "coalesce({e}, CASE WHEN {n} IS NOT NULL THEN CAST({r} AS {d}) ELSE CAST(0 AS {d}) END)".format(
-        e=exact, n=number_sql(x), r=refuse, d=SUM_DECIMAL
+    return "CASE WHEN {x} RLIKE {s} THEN CAST({x} AS {d}) WHEN {x} <> '' THEN {other} ELSE CAST(0 AS {d}) END".format(
+        x=x, s=sql_string(_PLAIN_AMOUNT), d=SUM_DECIMAL, other=_apart_sql(lambda c: exact_sql(_number_of_any_shape_sql(c)), x)
     )
 
 
-# Shapes a whole date cell may take, each with the Spark patterns tried in
-# order (day first before month first).
-_DATE_SHAPES = (
-    (r"^\d{4}-\d{1,2}-\d{1,2}$", ("yyyy-M-d",), False),
-    (r"^\d{1,2}/\d{1,2}/\d{4}$", ("d/M/yyyy", "M/d/yyyy"), False),
-    (r"^\d{1,2}/\d{1,2}/\d{2}$", ("d/M/yy", "M/d/yy"), True),
-    (r"^\d{4}/\d{1,2}/\d{1,2}$", ("yyyy/M/d",), False),
-)
-_ISO_STRICT = r"^\d{4}-\d{2}-\d{2}$"
+# Shapes a whole date cell may take.
+_ISO = r"^\d{4}-\d{2}-\d{2}$"
+_YEAR_FIRST = r"^\d{4}([-/])\d{1,2}\1\d{1,2}$"
+_YEAR_LAST = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
 
 
 def parse_date_text_sql(t: str) -> str:
     """Date from already trimmed text ``t`` (see ``parse_date``)."""
-    branches = []
-    for shape, patterns, two_digit_year in _DATE_SHAPES:
-        tries = ", ".join("try_to_date({}, {})".format(t, sql_string(p)) for p in patterns)
-        value = "coalesce({})".format(tries) if len(patterns) > 1 else tries
-        if two_digit_year:
-            # Spark reads 'yy' as 2000-2099; the sheets mean 1969-1999 for 69-99.
-            value = "(CASE WHEN year({v}) >= 2069 THEN add_months({v}, -1200) ELSE {v} END)".format(v=value)
-        branches.append("WHEN {} RLIKE {} THEN {}".format(t, sql_string(shape), value))
-    first_word = "substring_index({}, ' ', 1)".format(t)
-    branches.append(
-        "WHEN {w} RLIKE {s} THEN try_to_date({w}, 'yyyy-MM-dd')".format(w=first_word, s=sql_string(_ISO_STRICT))
+    century = "CASE WHEN {t} RLIKE '/[0-9]{{4}}$' THEN '' WHEN {t} RLIKE '/(69|[7-9][0-9])$' THEN '19' ELSE '20' END".format(t=t)
+    orders = ", ".join(
+        "try_cast(concat({}, regexp_replace({}, {}, '{}')) AS DATE)".format(century, t, sql_string(_YEAR_LAST), order)
+        for order in ("$3-$2-$1", "$3-$1-$2")  # day first, then month first
     )
-    return "(CASE {} END)".format(" ".join(branches))
+    return (
+        "(CASE WHEN {t} RLIKE {last} THEN coalesce({orders}) "
+        "WHEN {t} RLIKE {first} THEN try_cast(replace({t}, '/', '-') AS DATE) "
+        "WHEN {w} RLIKE {iso} THEN try_cast({w} AS DATE) END)"
+    ).format(t=t, orders=orders, last=sql_string(_YEAR_LAST), first=sql_string(_YEAR_FIRST),
+             w="substring_index({}, ' ', 1)".format(t), iso=sql_string(_ISO))
 
 
 def parse_date_sql(x: str) -> str:
-    return parse_date_text_sql(text_sql(x))
+    return (
+        "(CASE WHEN {x} RLIKE {iso} THEN try_cast(substring({x}, 1, 10) AS DATE) "
+        "WHEN {x} RLIKE {slash} THEN coalesce(try_to_date({x}, 'd/M/yyyy'), try_to_date({x}, 'M/d/yyyy')) "
+        "WHEN {x} <> '' THEN {other} END)"
+    ).format(x=x, iso=sql_string(_ISO[:-1] + "( |$)"), slash=sql_string(r"^\d{1,2}/\d{1,2}/\d{4}$"),
+             other=_apart_sql(lambda c: parse_date_text_sql(text_sql(c)), x))
 
 
 def listing_sku_sql(x: str) -> str:
@@ -182,12 +209,12 @@ def image_urls_sql(white_bg: str, pictures: str) -> str:
 
 def text(name: str) -> Column:
     """Trim leading and trailing white space (tab, no-break space, ...); blank -> null."""
-    return F.expr(text_sql(ident(name)))
+    return F.expr(column_text_sql(name))
 
 
 def sku_key(name: str) -> Column:
     """Normalised SKU: trimmed, upper case, null when blank."""
-    return F.expr(sku_key_sql(ident(name)))
+    return F.upper(F.expr(column_text_sql(name)))
 
 
 def exact_or_zero(name: str) -> Column:

@@ -7,11 +7,11 @@ Each helper takes a SQL expression and returns a SQL expression.
 
 from __future__ import annotations
 
-from skumargin.constants import VAT_MULTIPLIER, WHITESPACE_CHARS
+from skumargin.constants import LARGEST_SUMMAND, VAT_MULTIPLIER, WHITESPACE_CHARS
 
 _WS = "'" + WHITESPACE_CHARS + "'"
 _NUMBER_SHAPE = r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
-DEC = "DECIMAL(28,10)"
+DEC = "DECIMAL(30,10)"
 VAT = "CAST({} AS DOUBLE)".format(VAT_MULTIPLIER)
 
 
@@ -43,8 +43,10 @@ def N(x: str, default: str | None = None) -> str:
 
 
 def N0(x: str) -> str:
-    """Exact decimal of a measure cell, 0 when unreadable."""
-    return "coalesce({}, CAST(0 AS {}))".format(NDEC(x), DEC)
+    """Exact decimal of a measure cell, 0 when unreadable, the largest amount when too large."""
+    return "coalesce({e}, CASE WHEN {n} > 0 THEN CAST('{m}' AS {d}) WHEN {n} < 0 THEN CAST('-{m}' AS {d}) END, CAST(0 AS {d}))".format(
+        e=NDEC(x), n=N(x), m=LARGEST_SUMMAND, d=DEC
+    )
 
 
 def D_TEXT(t: str) -> str:

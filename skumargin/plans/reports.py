@@ -25,7 +25,9 @@ from skumargin.operators import (
     prices,
     quality,
     snapshot,
+    stock,
     trend,
+    unreadable,
     whatif,
 )
 from skumargin.operators import cleanse
@@ -383,3 +385,22 @@ def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
 def sku_segments(spark: SparkSession, root: str) -> DataFrame:
     wb = _wb(spark, root)
     return models.sku_segments(wb.sales_fact(), wb.categories(), "category")
+
+
+# Stock and sheet quality.
+
+
+def stock_ageing(spark: SparkSession, root: str) -> DataFrame:
+    wb = _wb(spark, root)
+    return stock.stock_ageing(wb.inventory(), wb.containers(), wb.sales_fact())
+
+
+def stock_reorder_plan(spark: SparkSession, root: str) -> DataFrame:
+    wb = _wb(spark, root)
+    units = F.col("forecast_units_{}d".format(stock.HORIZON_DAYS)).alias("forecast_units")
+    forecast = models.demand_forecast(wb.sales_fact(), horizon_days=stock.HORIZON_DAYS).select("sku", units)
+    return stock.stock_reorder_plan(wb.inventory(), stock.order_lines(wb.raw("supplier_order_sheet")), wb.containers(), forecast)
+
+
+def unreadable_cells(spark: SparkSession, root: str) -> DataFrame:
+    return unreadable.unreadable_cells(_wb(spark, root).raw)

@@ -14,18 +14,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skumargin.operators import arrivals, catalog, cleanse, freight, images, inventory, prices, snapshot
-from skumargin.constants import SALES_MEASURES, SUM_DECIMAL
+from skumargin.constants import ARRIVED_STATUS, SALES_MEASURES
+from skumargin.functions import cells
 from skumargin.sources import versions
-from skumargin.sources.sheets import ROW_NO, read_sheet, sheet_path
+from skumargin.sources.sheets import ROW_NO, read_grid_csv, read_sheet, sheet_path
 
 
 class Workbook:
-    """Sheet exports under ``root`` (one ``<sheet>.<fmt>`` per tab)."""
+    """Sheet exports under ``root``: one ``<sheet>.parquet`` or ``<sheet>.csv`` per tab.
 
-    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet"):
+    A CSV export may be a file or a folder of files. The price sheet's CSV holds
+    its two header rows and its data rows (``price_change.csv``).
+    ``arrived_status`` is the status that counts as arrived on the live sheet.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, fmt: str = "parquet", arrived_status: str = ARRIVED_STATUS):
         self.spark = spark
         self.root = root
         self.fmt = fmt
+        self.arrived_status = arrived_status
         self._memo: dict[str, DataFrame] = {}
 
     def _get(self, key: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -35,6 +42,9 @@ class Workbook:
 
     def raw(self, name: str) -> DataFrame:
         """A sheet export as text cells."""
+        if self.fmt == "csv" and name in ("price_change_head", "price_change") and "raw:" + name not in self._memo:
+            head, rows = read_grid_csv(self.spark, sheet_path(self.root, "price_change", "csv"))
+            self._memo |= {"raw:price_change_head": head, "raw:price_change": rows}
         return self._get("raw:" + name, lambda: read_sheet(self.spark, self.root, name, self.fmt))
 
     def last_update(self, names=("platform_sales", "sku_sheet", "inventory_report", "image_sheet")) -> Column:
@@ -74,7 +84,7 @@ class Workbook:
     def containers(self) -> DataFrame:
         return self._get(
             "containers",
-            lambda: arrivals.container_merge(self.raw("container_report"), self.raw("arrival_sheet")),
+            lambda: arrivals.container_merge(self.raw("container_report"), self.raw("arrival_sheet"), self.arrived_status),
         )
 
     def images(self) -> DataFrame:
@@ -155,12 +165,15 @@ class LoadedWorkbook(Workbook):
     the price sheet's raw points) are not available here.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str):
+    def __init__(self, spark: SparkSession, out_dir: str, run_dir: str | None = None):
+        """The latest committed load under ``out_dir``, or the load in ``run_dir``."""
         super().__init__(spark, out_dir)
-        log = versions.commits(spark, out_dir)
-        if not log:
-            raise FileNotFoundError("no committed load under {}".format(out_dir))
-        self.run_dir = versions.version_path(out_dir, log[-1]["version"])
+        if run_dir is None:
+            log = versions.commits(spark, out_dir)
+            if not log:
+                raise FileNotFoundError("no committed load under {}".format(out_dir))
+            run_dir = versions.version_path(out_dir, log[-1]["version"])
+        self.run_dir = run_dir
 
     def _table(self, name: str) -> DataFrame:
         return self._get("table:" + name, lambda: self.spark.read.parquet("{}/{}".format(self.run_dir, name)))
@@ -179,13 +192,13 @@ class LoadedWorkbook(Workbook):
         return self._table("sales").drop("sale_month")
 
     def sales_fact(self) -> DataFrame:
-        # Measures were written as doubles of the parsed decimals; casting back
-        # restores the same decimals for exact sums.
+        # Measures were written as doubles; reading them as decimals again
+        # restores the exact amounts.
         return self._get(
             "sales_fact",
             lambda: self.clean_sales().select(
                 ROW_NO, "sale_date", "platform", "sku",
-                *[F.col(m).cast(SUM_DECIMAL).alias(m) for m in SALES_MEASURES],
+                *[F.expr(cells.exact_sql(m)).alias(m) for m in SALES_MEASURES],
             ),
         )
 

@@ -18,6 +18,8 @@ count, last refresh) is published next to the table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,15 +46,20 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame | None:
     return versions.read_partitioned(spark, out_dir + "/quarantine", "batch")
 
 
-def refresh_months(batch: DataFrame, out_dir: str, epoch_id: int) -> None:
-    """Merge one batch of raw sales lines into the month-partitioned sales table."""
+def refresh_months(batch: DataFrame, out_dir: str, epoch_id: int, stream: str = "") -> None:
+    """Merge one batch of raw sales lines into the month-partitioned sales table.
+
+    Rejected lines are filed under ``stream`` and batch number: a replayed batch
+    replaces its own lines and never those of another stream.
+    """
     spark = batch.sparkSession
     table_dir = out_dir + "/sales"
-    rejected = rejected_sales(batch).withColumn("batch", F.lit(epoch_id).cast("bigint"))
+    batch_name = "{}-{}".format(stream or "batch", epoch_id)
+    rejected = rejected_sales(batch).withColumn("batch", F.lit(batch_name))
     if rejected.take(1):
         quarantine_version = versions.new_version(spark, out_dir + "/quarantine")
         versions.write_version(rejected, out_dir + "/quarantine", quarantine_version, partition_by="batch")
-        versions.commit(spark, out_dir + "/quarantine", quarantine_version, full=False, partitions=[str(epoch_id)])
+        versions.commit(spark, out_dir + "/quarantine", quarantine_version, full=False, partitions=[batch_name])
 
     fresh = with_sale_month(clean_sales(batch))
     months = sorted(r["sale_month"] for r in fresh.select("sale_month").distinct().collect())
@@ -103,8 +110,9 @@ def start_sales_refresh(spark: SparkSession, landing_dir: str, out_dir: str, che
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     source = reader.parquet(landing_dir)
+    stream = hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]
     writer = source.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda batch, epoch: refresh_months(batch, out_dir, epoch)
+        lambda batch, epoch: refresh_months(batch, out_dir, epoch, stream)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-
-import pytest
+from decimal import Decimal
 
 from skumargin.functions import cells
 
@@ -39,8 +38,14 @@ def test_large_and_small_numbers_keep_their_value(spark):
     assert one_column(spark, values, cells.number) == [1234567890123.5, 0.12345678, 1e-7, 123456789012345678.0, None]
     got = one_column(spark, values[:4], cells.exact_or_zero)
     assert [str(x) for x in got] == ["1234567890123.5000000000", "0.1234567800", "1.000E-7", "123456789012345678.0000000000"]
-    with pytest.raises(Exception, match="number out of range"):
-        one_column(spark, ["1e30"], cells.exact_or_zero)
+
+
+def test_both_number_readers_follow_one_rule(spark):
+    # Full-width digits are no plain number; a pasted tracking number is one, however long.
+    values = ["１２", "12345678901234567890", "-1e30", "1e400", " 7\u00a0", "x7"]
+    assert one_column(spark, values, cells.number) == [None, 12345678901234567890.0, -1e30, None, 7.0, None]
+    exact = one_column(spark, values, cells.exact_or_zero)
+    assert exact == [0, 12345678901234567890, -Decimal("99999999999999980000"), 0, 7, 0]
 
 
 def test_parse_date_orders(spark):

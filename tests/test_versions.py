@@ -64,3 +64,11 @@ def test_master_upsert_keeps_rows_that_were_there(spark):
         upserts.start_master_upsert(spark, folder + "/landing", folder + "/out", folder + "/checkpoint{}".format(start)).awaitTermination()
     got = {r.sku: r.cogs for r in versions.read_current(spark, folder + "/out").collect()}
     assert got == {"A": 1.0, "B": 7.0, "C": 8.0}
+
+
+def test_streams_keep_their_own_rejected_lines(spark):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    for stream, row in (("a", 1), ("b", 2), ("b", 2)):
+        line = spark.createDataFrame([(row, "no date", "K1")], "row_no bigint, sale_date string, sku_code string")
+        sales_refresh.refresh_months(line.selectExpr("*", "CAST(NULL AS STRING) AS platform_name"), out, 0, stream)
+    assert sorted(r.row_no for r in sales_refresh.read_quarantine(spark, out).collect()) == [1, 2]
