@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skumargin.llm import jaccard, language, neighbours, packing, repeats, suffixes, token_cache, token_files, url_rules
+from skumargin.llm import jaccard, language, lines, neighbours, packing, repeats, suffixes, token_cache, token_files, url_rules
 from skumargin.llm import toxicity as toxic
 from skumargin.llm.shared import new_folder
 
@@ -87,3 +87,9 @@ def near_duplicate_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Link the embeddings with a cosine of 0.95 or more; the first of each group is kept."""
     found = neighbours.similar_vectors(_table(spark, sf_dir, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without the lines that an earlier document holds."""
+    kept = lines.drop_repeated_lines(_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))

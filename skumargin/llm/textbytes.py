@@ -32,9 +32,9 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 @cache
-def _letters(fold: bool) -> np.ndarray:
+def _letters(fold: bool, seed: int) -> np.ndarray:
     """A fixed random value for each byte; with fold, A-Z share those of a-z."""
-    t = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
+    t = np.random.Generator(np.random.PCG64(seed)).integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
     if fold:
         t[65:91] = t[97:123]
     return t
@@ -49,10 +49,10 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def prefix_hashes(data: np.ndarray, fold: bool = False) -> np.ndarray:
-    """Prefix sums from which span_hashes takes the hash of any span of data."""
+def prefix_hashes(data: np.ndarray, fold: bool = False, seed: int = 7) -> np.ndarray:
+    """Prefix sums from which span_hashes takes the hash of any span of data; another seed gives other hashes."""
     out = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_letters(fold)[data] * _powers(_room(len(data)))[0][: len(data)], out=out[1:])
+    np.cumsum(_letters(fold, seed)[data] * _powers(_room(len(data)))[0][: len(data)], out=out[1:])
     return out
 
 
