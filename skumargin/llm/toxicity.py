@@ -105,30 +105,47 @@ def label_words(features: np.ndarray, doc: np.ndarray, toxic: np.ndarray) -> np.
     return out & bad
 
 
+def batches_of(first: np.ndarray, words: int = 1 << 16) -> Iterator[tuple[int, int]]:
+    """Runs of whole documents that hold about `words` words; `first` is each document's first word."""
+    a = 0
+    while a < len(first) - 1:
+        b = max(a + 1, int(np.searchsorted(first, first[a] + words, "right")) - 1)
+        yield a, b
+        a = b
+
+
 def fit_chain(features: np.ndarray, first: np.ndarray, tags: np.ndarray) -> Chain:
-    """Maximise the likelihood of the tags by gradient steps scaled per weight."""
-    at = (features >> np.uint64(64 - WEIGHTS)).astype(np.int32)
+    """Maximise the likelihood of the tags by gradient steps scaled per weight.
+
+    Slopes are added up over batches of documents, so beside the features only
+    one batch is in memory, however many documents there are.
+    """
     chain = Chain(np.zeros(1 << WEIGHTS), -4.0, np.zeros((2, 2)))
-    inner = np.ones(len(tags), bool)
-    inner[first[:-1][first[:-1] < len(tags)]] = False
-    inner = np.flatnonzero(inner)
-    seen = np.zeros((2, 2))
-    np.add.at(seen, (tags[inner - 1].astype(int), tags[inner].astype(int)), 1)
     squares, bias_square, move_squares = np.full(1 << WEIGHTS, 1e-8), 1e-8, np.full((2, 2), 1e-8)
     for _ in range(EPOCHS):
-        phi = chain.potentials(features)
-        p, forward, backward = chain.ratios(phi, first)
-        error = tags - p
-        slope = sum(np.bincount(row, weights=error, minlength=1 << WEIGHTS) for row in at) - 0.1 * chain.weights
+        slope, bias_slope, move_slope = -0.1 * chain.weights, 0.0, -0.1 * chain.moves
+        for a, z in batches_of(first):
+            part, starts = features[:, first[a] : first[z]], first[a : z + 1] - first[a]
+            true = tags[first[a] : first[z]]
+            phi = chain.potentials(part)
+            p, forward, backward = chain.ratios(phi, starts)
+            error = true - p
+            for row in part:
+                slope += np.bincount((row >> np.uint64(64 - WEIGHTS)).astype(np.int32), weights=error, minlength=1 << WEIGHTS)
+            bias_slope += error.sum()
+            inner = np.ones(len(true), bool)
+            inner[starts[:-1][starts[:-1] < len(true)]] = False
+            inner = np.flatnonzero(inner)
+            np.add.at(move_slope, (true[inner - 1].astype(int), true[inner].astype(int)), 1)
+            left, right = forward[inner - 1], phi[inner] * backward[inner]
+            pair = np.exp(chain.moves)[:, :, None] * np.stack([np.stack([np.ones(len(inner)), right]), np.stack([left, left * right])])
+            move_slope -= (pair / pair.sum((0, 1))).sum(2)
         squares += slope**2
         chain.weights += slope / np.sqrt(squares)
-        bias_square += error.sum() ** 2
-        chain.bias += error.sum() / np.sqrt(bias_square)
-        left, right = forward[inner - 1], phi[inner] * backward[inner]
-        pair = np.exp(chain.moves)[:, :, None] * np.stack([np.stack([np.ones(len(inner)), right]), np.stack([left, left * right])])
-        slope = seen - (pair / pair.sum((0, 1))).sum(2) - 0.1 * chain.moves
-        move_squares += slope**2
-        chain.moves += 0.3 * slope / np.sqrt(move_squares)
+        bias_square += bias_slope**2
+        chain.bias += bias_slope / np.sqrt(bias_square)
+        move_squares += move_slope**2
+        chain.moves += 0.3 * move_slope / np.sqrt(move_squares)
     return chain
 
 
@@ -176,42 +193,62 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 3000, id_col:
         return ToxicityModel(share)
     starts, ends, _, first = words(data, offsets, ALNUM)
     features = np.concatenate([word_features(data[offsets[a] : offsets[z]], starts[first[a] : first[z]] - offsets[a], ends[first[a] : first[z]] - offsets[a]) for a, z in row_groups(offsets)], axis=1)
-    doc = np.repeat(np.arange(len(toxic)), np.diff(first))
+    del known, data, starts, ends  # the fit needs the features alone
+    doc = np.repeat(np.arange(len(toxic), dtype=np.int32), np.diff(first))
     chain = fit_chain(features, first, label_words(features, doc, toxic))
     weight = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
-    slope, shift = fit_scale(evidence(chain.marginals(features, first), first), toxic, weight)
+    found = [evidence(chain.marginals(features[:, first[a] : first[z]], first[a : z + 1] - first[a]), first[a : z + 1] - first[a]) for a, z in batches_of(first)]
+    slope, shift = fit_scale(np.concatenate(found), toxic, weight)
     chain.weights = chain.weights.astype(np.float32)
     return ToxicityModel(share, chain, slope, shift)
 
 
+def judge(model: ToxicityModel, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, pa.Array]]:
+    """For runs of rows a .. z of `texts`: their scores and the byte offsets of their toxic spans."""
+    data, offsets = column(texts)
+    for a, z in row_groups(offsets):
+        part, cuts = data[offsets[a] : offsets[z]], offsets[a : z + 1] - offsets[a]
+        starts, ends, _, first = words(part, cuts, ALNUM)
+        if model.chain is None:
+            p, scores = np.zeros(len(starts)), np.full(z - a, model.share)
+        else:
+            p = model.chain.marginals(word_features(part, starts, ends), first)
+            scores = 1 / (1 + np.exp(-model.slope * evidence(p, first) - model.shift))
+        bad = np.flatnonzero(p >= 0.5)
+        owner = np.searchsorted(first, bad, "right") - 1
+        head = np.flatnonzero(np.r_[True, (np.diff(bad) > 1) | (np.diff(owner) > 0)][: len(bad)])
+        tail = np.append(head[1:], len(bad))[: len(head)] - 1
+        lists = np.r_[0, np.cumsum(np.bincount(owner[head], minlength=z - a))].astype(np.int32)
+        base = cuts[owner[head]]
+        spans = pa.StructArray.from_arrays([pa.array(starts[bad[head]] - base), pa.array(ends[bad[tail]] - base)], ["start", "end"])
+        yield a, z, scores, pa.ListArray.from_arrays(pa.array(lists), spans)
+
+
 def toxic_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per row of `docs`: the id, score (0 to 1), and toxic_spans, the byte offsets of runs of toxic words.
 
     Without a chain every document gets the share of toxic labels. A null or
-    empty text has no evidence and scores accordingly; other columns are ignored.
+    empty text has no evidence and scores accordingly. An empty table gives no
+    rows; other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for b in batches:
-            data, offsets = column(b.column("text"))
-            for a, z in row_groups(offsets):
-                part, cuts = data[offsets[a] : offsets[z]], offsets[a : z + 1] - offsets[a]
-                starts, ends, _, first = words(part, cuts, ALNUM)
-                if model.chain is None:
-                    p, scores = np.zeros(len(starts)), np.full(z - a, model.share)
-                else:
-                    p = model.chain.marginals(word_features(part, starts, ends), first)
-                    scores = 1 / (1 + np.exp(-model.slope * evidence(p, first) - model.shift))
-                bad = np.flatnonzero(p >= 0.5)
-                owner = np.searchsorted(first, bad, "right") - 1
-                head = np.flatnonzero(np.r_[True, (np.diff(bad) > 1) | (np.diff(owner) > 0)][: len(bad)])
-                tail = np.append(head[1:], len(bad))[: len(head)] - 1
-                lists = np.r_[0, np.cumsum(np.bincount(owner[head], minlength=z - a))].astype(np.int32)
-                base = cuts[owner[head]]
-                spans = pa.StructArray.from_arrays([pa.array(starts[bad[head]] - base), pa.array(ends[bad[tail]] - base)], ["start", "end"])
-                yield pa.record_batch([b.column("id").slice(a, z - a), pa.array(scores), pa.ListArray.from_arrays(pa.array(lists), spans)], ["id", "score", "toxic_spans"])
+            for a, z, scores, spans in judge(shared.value, b.column("text")):
+                yield pa.record_batch([b.column("id").slice(a, z - a), pa.array(scores), spans], ["id", "score", "toxic_spans"])
 
     return rows.mapInArrow(score, with_id(rows, "score double, toxic_spans array<struct<start: long, end: long>>")).withColumnRenamed("id", id_col)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text") -> DataFrame:
+    """The rows of `docs` that are more likely clean than toxic, with all their columns; see toxic_scores."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            scores = [scores for _, _, scores, _ in judge(shared.value, b.column(text_col))]
+            yield b.filter(pa.array(np.concatenate([np.zeros(0), *scores]) < 0.5))
+
+    return docs.mapInArrow(clean, docs.schema)
