@@ -15,14 +15,12 @@ from skumargin.llm.queries import tokenizer
 from skumargin.llm.repeats import remove_repeats
 from skumargin.llm.shared import new_folder
 from skumargin.llm.suffixes import contamination
-from skumargin.llm.toxicity import fit_toxicity, toxic_scores
+from skumargin.llm.toxicity import fit_toxicity, without_toxic
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out documents that are more likely toxic than not."""
-    model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scores = toxic_scores(docs.select(F.struct("*").alias("doc"), "text"), model, "doc")
-    return scores.where("score < 0.5").select("doc.*")
+    return without_toxic(docs, fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
