@@ -11,6 +11,7 @@ from __future__ import annotations
 from skumargin.constants import DEFAULT_WMS_RATE, DEFAULT_SELLING_COST_RATE
 from skumargin.functions import cells_sql as q
 from skumargin.operators import dimensions_sql
+from skumargin.operators.pnl import PLATFORM_PNL_YEAR_SQL
 
 _DATE_FORMULA = r"(?i)Date\(\s*(\d{4})\s*,\s*(\d{1,2})\s*,\s*(\d{1,2})\s*\)"
 
@@ -147,3 +148,10 @@ PRICE_CHANGE_SALES_LIFT_SQL = _WEEKLY + (
     "FROM ch LEFT JOIN f ON f.sku = ch.sku AND f.sale_date BETWEEN ch.change_date - INTERVAL 28 DAY AND ch.change_date + INTERVAL 27 DAY "
     "WHERE ch.old_price IS NOT NULL AND ch.new_price <> ch.old_price GROUP BY ALL"
 )
+
+PLATFORM_PRICE_FLOOR_SQL = _TEST + (
+    ", y AS ({year}), r AS (SELECT sku, platform, CASE WHEN net_sales > 0 THEN selling_fee_pct + ads_fee_pct + return_pct END AS cost_rate "
+    "FROM y WHERE NOT is_total), g AS (SELECT r.sku, r.platform, t.price, t.cogs, t.freight, cost_rate, "
+    "CASE WHEN 1 - cost_rate - 0.08 > 0 THEN 1.2 * (t.cogs + t.freight) / (1 - cost_rate - 0.08) END AS floor_price "
+    "FROM r LEFT JOIN t USING (sku)) SELECT *, price < floor_price AS below_floor FROM g"
+).format(year=PLATFORM_PNL_YEAR_SQL)

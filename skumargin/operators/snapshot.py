@@ -52,14 +52,17 @@ def sku_snapshot(universe: DataFrame, inventory: DataFrame, master: DataFrame, i
     )
 
 
+def only_skus(rows: DataFrame, skus: Iterable[str] | None) -> DataFrame:
+    """The rows of the requested SKUs (all when None); the request is
+    normalised like the data, so case and padding do not matter."""
+    if skus is None:
+        return rows
+    return rows.where(F.col("sku").isin(sorted({s.strip(WHITESPACE_CHARS).upper() for s in skus if s and s.strip(WHITESPACE_CHARS)})))
+
+
 def sales_detail(fact: DataFrame, skus: Iterable[str] | None = None) -> DataFrame:
-    """Every cleaned sales line of the requested SKUs (all when None); the
-    request is normalised like the data, so case and padding do not matter."""
-    rows = fact
-    if skus is not None:
-        wanted = sorted({s.strip(WHITESPACE_CHARS).upper() for s in skus if s and s.strip(WHITESPACE_CHARS)})
-        rows = rows.where(F.col("sku").isin(wanted))
-    return rows.select(
+    """Every cleaned sales line of the requested SKUs (see ``only_skus``)."""
+    return only_skus(fact, skus).select(
         ROW_NO,
         "sku",
         "sale_date",

@@ -402,5 +402,16 @@ def stock_reorder_plan(spark: SparkSession, root: str) -> DataFrame:
     return stock.stock_reorder_plan(wb.inventory(), stock.order_lines(wb.raw("supplier_order_sheet")), wb.containers(), forecast)
 
 
+def supplier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    wb = _wb(spark, root)
+    return stock.supplier_scorecard(stock.order_lines(wb.raw("supplier_order_sheet")), wb.containers(), wb.sales_fact())
+
+
+def platform_price_floor(spark: SparkSession, root: str, target_margin: float = 0.0) -> DataFrame:
+    wb = _wb(spark, root)
+    tests = whatif.price_test(wb.current_price(), wb.suggested_freight())
+    return whatif.platform_price_floor(tests, pnl.single_period_pnl(wb.sales_fact(), PERIOD_YEAR), target_margin)
+
+
 def unreadable_cells(spark: SparkSession, root: str) -> DataFrame:
     return unreadable.unreadable_cells(_wb(spark, root).raw)

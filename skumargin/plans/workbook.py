@@ -48,13 +48,13 @@ class Workbook:
         return self._get("raw:" + name, lambda: read_sheet(self.spark, self.root, name, self.fmt))
 
     def last_update(self, names=("platform_sales", "sku_sheet", "inventory_report", "image_sheet")) -> Column:
-        """Latest modification time of the given exports (a scalar subquery over file metadata)."""
-        stamps = None
-        for name in names:
-            files = self.spark.read.format(self.fmt).load(sheet_path(self.root, name, self.fmt))
-            one = files.select(F.col("_metadata.file_modification_time").alias("t"))
-            stamps = one if stamps is None else stamps.unionByName(one)
-        return stamps.agg(F.max("t")).scalar()
+        """Latest modification time of the given exports (a scalar subquery)."""
+        return self._newest_file([sheet_path(self.root, name, self.fmt) for name in names])
+
+    def _newest_file(self, paths: list[str]) -> Column:
+        # A listing with one row per file; no file is opened.
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+        return files.agg(F.max("modificationTime")).scalar()
 
     # Cleaned tables.
 
@@ -78,6 +78,10 @@ class Workbook:
             "freight", lambda: freight.freight_table(self.raw("freight_sheet"), self.freight_metrics())
         )
 
+    def use_freight(self, table: DataFrame) -> None:
+        """Take the freight table from ``table``, where it has been written."""
+        self._memo["freight"] = table
+
     def inventory(self) -> DataFrame:
         return self._get("inventory", lambda: inventory.inventory_table(self.raw("inventory_report"), self.freight()))
 
@@ -182,11 +186,7 @@ class LoadedWorkbook(Workbook):
         raise ValueError("loaded tables keep no raw '{}' export; use Workbook on the exports".format(name))
 
     def last_update(self, names=("sales", "sku_master", "inventory", "product_images")) -> Column:
-        stamps = None
-        for name in names:
-            one = self._table(name).select(F.col("_metadata.file_modification_time").alias("t"))
-            stamps = one if stamps is None else stamps.unionByName(one)
-        return stamps.agg(F.max("t")).scalar()
+        return self._newest_file(["{}/{}".format(self.run_dir, name) for name in names])
 
     def clean_sales(self) -> DataFrame:
         return self._table("sales").drop("sale_month")

@@ -19,7 +19,7 @@ def data_dir() -> Path:
 
 def duck_for(folder: Path) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in SHEETS:
+    for name in (*SHEETS, "supplier_order_sheet"):
         con.execute("CREATE VIEW {0} AS SELECT * FROM read_parquet('{1}/{0}.parquet')".format(name, folder))
     return con
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from skumargin.plans import load, reports
-from skumargin.plans.overview import overview
+from skumargin.plans.overview import loaded_timeline, overview
 from skumargin.plans.workbook import LoadedWorkbook, Workbook
 from skumargin.sources.sheets import read_csv_sheet, read_grid_csv
 
@@ -54,3 +54,31 @@ def test_overview_reads_loaded_tables_only_and_equals_the_reports(spark, sf001):
     assert_same_rows(got.where("last_sale IS NOT NULL").select(year.columns), year.toPandas())
     never = got.where("last_sale IS NULL").select("recent_qty", "lifetime_profit", "lifetime_margin").distinct().collect()
     assert [tuple(r) for r in never] in ([], [(0.0, 0.0, None)])
+
+
+def scanned_rows(df) -> int:
+    """Rows that the scans of a finished query read."""
+    df.collect()
+    left, total = [df._jdf.queryExecution().executedPlan()], 0
+    while left:
+        node = left.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            left.append(node.executedPlan())
+        elif node.getClass().getSimpleName().endswith("QueryStageExec"):
+            left.append(node.plan())
+        elif node.nodeName().startswith("Scan parquet"):
+            total += node.metrics().apply("numOutputRows").value()
+        children = node.children()
+        left += [children.apply(i) for i in range(children.size())]
+    return total
+
+
+def test_a_lookup_reads_a_small_part_of_the_tables(spark, sf001):
+    out = tempfile.mkdtemp(prefix="tables-")
+    load.load_workbook(Workbook(spark, str(sf001)), out, ("price_history", "container_report", "sales"))
+    wb = LoadedWorkbook(spark, out)
+    skus = [r.sku for r in wb.price_history().select("sku").distinct().orderBy("sku").limit(2).collect()]
+    history = wb.price_history()
+    assert scanned_rows(history.where(F.col("sku").isin(skus))) < 0.3 * scanned_rows(history)
+    whole = loaded_timeline(wb).where(F.col("sku") == skus[1])
+    assert_same_rows(loaded_timeline(wb, ["  " + skus[1].lower() + "\t"]), whole.toPandas())

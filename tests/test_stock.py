@@ -33,10 +33,11 @@ def test_stock_is_what_arrived_last(spark):
 
 
 def test_reorder_plan_covers_lead_time_and_horizon(spark):
-    orders = stock.order_lines(frame(spark, [
+    lines = frame(spark, [
         (" a", "1", "2024-01-01", "5", "Received"), ("A", "2", "2024-01-11", "5", " open"), ("A", "3", "2024-03-01", "x", "OPEN "),
         ("A", None, "2024-03-01", "4", "Open"), ("B", "1", "2024-01-21", "1", None), ("B", "9", "2024-01-01", "1", "Cancelled"), (None, "1", "2024-01-01", "1", "open"),
-    ], "sku string, invoice_number string, order_date string, order_qty string, order_status string"))
+    ], "sku string, invoice_number string, order_date string, order_qty string, order_status string")
+    orders = stock.order_lines(lines.selectExpr("*", "0L AS row_no", "'S' AS supplier"))
     shipped = containers(spark, [("1", "A", "2024-01-31", 1.0), ("2", "A", "2024-03-01", 1.0), ("3", "A", "2024-02-01", 1.0), ("1", "B", "2024-02-10", 1.0), (None, "A", "2024-03-09", 1.0)])
     inventory = frame(spark, [("A", 10.0), ("C", 100.0), ("D", None)], "sku string, stock_on_hand double")
     forecast = frame(spark, [("A", 30.0), ("B", 10.0), ("C", 3.0)], "sku string, forecast_units double")
