@@ -32,12 +32,13 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def part() -> pa.RecordBatch:
-            return pa.record_batch([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
+            words = [word.translate(FOLD) for word in seen]  # once per spelling, not per text
+            return pa.record_batch([pa.array(words, pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
 
         find, seen = re.compile(WORD).findall, Counter()
         for b in batches:
-            for text in b.column("text"):
-                seen.update(find((text.as_py() or "").translate(FOLD)))
+            for text in b.column("text").drop_null().to_pylist():
+                seen.update(find(text))
                 if len(seen) > HELD:
                     yield part()
                     seen.clear()
