@@ -41,12 +41,12 @@ def profile_sheet(lines: DataFrame, sheet: str, numbers: tuple[str, ...], dates:
     All columns are profiled in one pass: each line is turned into its cells,
     and cells are counted by column and unreadable text before the shuffle.
     """
-    kinds = [(c, "number", cells.number_sql) for c in numbers] + [(c, "date", cells.parse_date_sql) for c in dates]
-    cell = "named_struct('column', {n}, 'blank', {t} IS NULL, 'bad', CASE WHEN {t} IS NOT NULL AND {v} IS NULL THEN {c} END)"
-    present = [(c, kind, rule) for c, kind, rule in kinds if c in lines.columns]
-    long = lines.selectExpr("inline(array({}))".format(", ".join(
-        cell.format(n=cells.sql_string(c), t=cells.column_text_sql(c), v=rule(cells.ident(c)), c=cells.ident(c)) for c, _, rule in present
-    )))
+    present = [(c, kind) for kind, columns in (("number", numbers), ("date", dates)) for c in columns if c in lines.columns]
+    cell = "named_struct('column', {}, 'kind', '{}', 'cell', {})"
+    long = lines.selectExpr("inline(array({}))".format(", ".join(cell.format(cells.sql_string(c), kind, cells.ident(c)) for c, kind in present)))
+    readable = F.when(F.col("kind") == "date", cells.parse_date("cell").isNotNull()).otherwise(cells.number("cell").isNotNull())
+    blank = cells.text("cell").isNull()
+    long = long.select("column", blank.alias("blank"), F.when(~blank & ~readable, F.col("cell")).alias("bad"))
     texts = long.groupBy("column", "blank", "bad").agg(F.count(F.lit(1)).alias("n"))
     counts = texts.groupBy("column").agg(
         F.sum(F.when(~F.col("blank") & F.col("bad").isNull(), F.col("n"))).alias("readable_cells"),
@@ -54,7 +54,7 @@ def profile_sheet(lines: DataFrame, sheet: str, numbers: tuple[str, ...], dates:
         F.sum(F.when(F.col("bad").isNotNull(), F.col("n"))).alias("unreadable_cells"),
         F.min("bad").alias("example"),
     )
-    named = lines.sparkSession.createDataFrame([(sheet, c, kind) for c, kind, _ in present], "sheet string, column string, kind string")
+    named = lines.sparkSession.createDataFrame([(sheet, c, kind) for c, kind in present], "sheet string, column string, kind string")
     numbers_of = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("readable_cells", "blank_cells", "unreadable_cells")]
     return named.join(counts, "column", "left").select("sheet", "column", "kind", *numbers_of, "example")
 
