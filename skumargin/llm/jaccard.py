@@ -68,7 +68,11 @@ def _frequent(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _summaries(texts: DataFrame, n: int, percent: int) -> DataFrame:
-    """Per text: the size of its set, a hash of the set, its first members in the common order, and counts by hash range."""
+    """Per text: the size of its set, a hash of the set, its first members in the common order, and counts by hash range.
+
+    `odd` counts the members that are not frequent. Of a group of near copies,
+    the text that the others were made from has the fewest of them.
+    """
     ranked = _frequent(texts, n)
     order = np.argsort(ranked)
     shared = texts.sparkSession.sparkContext.broadcast((ranked[order], (len(ranked) - order).astype(np.int32)))
@@ -88,16 +92,17 @@ def _summaries(texts: DataFrame, n: int, percent: int) -> DataFrame:
                 if len(known):
                     at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
                     common = np.where(known[at] == gram, weight[at], 0)
+                odd = np.bincount(row[common == 0], minlength=z - a)
                 order = np.lexsort((gram, common, row))
                 place = np.arange(len(gram)) - np.repeat(ends - size, size)
                 head = place < np.repeat(size - -(-size * percent // 100) + 1, size)
                 first = np.r_[0, np.cumsum(np.bincount(row[head], minlength=z - a))].astype(np.int32)
                 yield pa.record_batch(
-                    [b.column("id").slice(a, z - a), b.column("row").slice(a, z - a), pa.array(size), pa.array(whole.view(np.int64), mask=size == 0), pa.ListArray.from_arrays(pa.array(first), pa.array(gram[order][head].view(np.int64))), pa.array([x.tobytes() for x in parts.reshape(-1, PARTS)], pa.binary())],
-                    ["id", "row", "size", "set", "first", "parts"],
+                    [b.column("id").slice(a, z - a), b.column("row").slice(a, z - a), pa.array(size), pa.array(odd), pa.array(whole.view(np.int64), mask=size == 0), pa.ListArray.from_arrays(pa.array(first), pa.array(gram[order][head].view(np.int64))), pa.array([x.tobytes() for x in parts.reshape(-1, PARTS)], pa.binary())],
+                    ["id", "row", "size", "odd", "set", "first", "parts"],
                 )
 
-    return stored(texts.mapInArrow(summarize, with_id(texts, "row long, size long, set long, first array<long>, parts binary")), "sets")
+    return stored(texts.mapInArrow(summarize, with_id(texts, "row long, size long, odd long, set long, first array<long>, parts binary")), "sets")
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFrame:
@@ -113,41 +118,39 @@ def _verified(pairs: DataFrame, texts: DataFrame, sets: DataFrame, n: int, perce
     sides = pairs.join(parts.select(F.col("set").alias("a"), F.col("parts").alias("parts_a")), "a").join(parts.select(F.col("set").alias("b"), F.col("parts").alias("parts_b")), "b")
     left = stored(sides.select("a", "b", "parts_a", "parts_b").mapInArrow(close, "a long, b long"), "candidates")
 
-    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            data, offsets = column(b.column("text"))
-            for a, z in row_groups(offsets):
-                row, gram = ngram_sets(data[offsets[a] : offsets[z]], offsets[a : z + 1] - offsets[a], n)
-                cuts = np.searchsorted(row, np.arange(z - a + 1))
-                yield pa.record_batch([b.column("set").slice(a, z - a), pa.array([gram[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:])], pa.binary())], ["set", "grams"])
+    def sets_of(texts: pa.Array) -> Iterator[np.ndarray]:
+        data, offsets = column(texts)
+        for a, z in row_groups(offsets):
+            row, gram = ngram_sets(data[offsets[a] : offsets[z]], offsets[a : z + 1] - offsets[a], n)
+            yield from np.split(gram, np.searchsorted(row, np.arange(1, z - a)))
 
     def overlap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             keep = []
-            for x, y in zip(b.column("grams_a"), b.column("grams_b")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            for x, y in zip(sets_of(b.column("text_a")), sets_of(b.column("text_b"))):
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield b.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    # one text stands for each set; texts take less room on the way than their n-grams would
     needed = left.select("a").union(left.select("b")).distinct().withColumnRenamed("a", "set").join(parts.select("set", "row"), "set")
-    found = likely_members(texts.select("row", "text"), needed, "row").join(needed, "row").dropDuplicates(["set"])
-    grams = stored(found.select("set", "text").mapInArrow(whole, "set long, grams binary"), "grams")
-    sides = left.join(grams.select(F.col("set").alias("a"), F.col("grams").alias("grams_a")), "a").join(grams.select(F.col("set").alias("b"), F.col("grams").alias("grams_b")), "b")
-    return stored(sides.select("a", "b", "grams_a", "grams_b").mapInArrow(overlap, "a long, b long"), "links")
+    found = likely_members(texts.select("row", "text"), needed, "row").join(needed, "row").dropDuplicates(["row"])
+    found = stored(found.select("set", "text"), "texts")
+    sides = left.join(found.select(F.col("set").alias("a"), F.col("text").alias("text_a")), "a").join(found.select(F.col("set").alias("b"), F.col("text").alias("text_b")), "b")
+    return stored(sides.select("a", "b", "text_a", "text_b").mapInArrow(overlap, "a long, b long"), "links")
 
 
 def _groups(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -> DataFrame:
     """(id, row, size, least) per row of `docs`: its hash, the size of its set, and the id and hash of its group's first document.
 
     Sets that share an early member are first compared with up to HUBS of them,
-    which joins large groups of near copies without all their pairs. Then every
-    pair that is not yet connected is compared.
+    those with the fewest odd members. This joins large groups of near copies
+    without all their pairs. Then every pair that is not yet connected is compared.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(F.xxhash64(F.col(id_col), text).alias("row"), F.col(id_col).alias("id"), text.alias("text"))
     sets = _summaries(texts, n, percent)
-    entries = sets.where("set is not null").select("set", "size", F.posexplode("first").alias("place", "gram"))
+    entries = sets.where("set is not null").select("set", "size", "odd", F.posexplode("first").alias("place", "gram"))
     shared = entries.groupBy("gram").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low < high").select("gram")
     shared = stored(shared, "shared")
     entries = stored(likely_members(entries, shared, "gram").join(shared, "gram").distinct(), "entries")
@@ -157,7 +160,7 @@ def _groups(docs: DataFrame, n: int, percent: int, id_col: str, text_col: str) -
     alike = (F.least("size", "size_b") * 100 >= F.greatest("size", "size_b") * percent) & (F.col("place") + needed <= F.col("size")) & (F.col("place_b") + needed <= F.col("size_b"))
     pair = F.least("set", "set_b").alias("a"), F.greatest("set", "set_b").alias("b")
 
-    some = entries.groupBy("gram", F.pmod("set", F.lit(HUBS))).agg(F.min(F.struct("set", "size", "place")).alias("hub"))
+    some = entries.groupBy("gram", F.pmod("set", F.lit(HUBS))).agg(F.min(F.struct("odd", "set", "size", "place")).alias("hub"))
     some = some.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in ("set", "size", "place")))
     links = _verified(entries.join(some, "gram").where(F.col("set") != F.col("set_b")).where(alike).select(*pair).distinct(), texts, sets, n, percent)
 
