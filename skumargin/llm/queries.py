@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skumargin.llm import jaccard, language, lines, neighbours, packing, repeats, suffixes, token_cache, token_files, url_rules
 from skumargin.llm import toxicity as toxic
 from skumargin.llm.shared import new_folder
+from skumargin.session import checkpoint_root
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -33,8 +34,11 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Bytes and tokens of each document, and whether it exceeds a context of 1024 tokens."""
-    counts = token_cache.token_counts(_table(spark, sf_dir, "documents"), tokenizer("byte_bpe_50k.json"), new_folder(spark, "token-cache"))
+    """Bytes and tokens of each document, and whether it exceeds a context of 1024 tokens.
+
+    Counts are kept below spark.checkpoint.dir, so later runs encode new texts only.
+    """
+    counts = token_cache.token_counts(_table(spark, sf_dir, "documents"), tokenizer("byte_bpe_50k.json"), f"{checkpoint_root(spark)}/token-cache")
     return counts.withColumn("over_limit", F.col("n_tokens") > 1024)
 
 

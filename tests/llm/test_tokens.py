@@ -12,9 +12,11 @@ from tokenizers import Tokenizer
 from corpus import frame
 from skumargin.llm.huffman import Codebook, code_lengths
 from skumargin.llm.packing import best_fit, pack
+from skumargin.llm.queries import document_tokens
 from skumargin.llm.shared import new_folder
 from skumargin.llm.token_cache import cached_counts, token_counts
 from skumargin.llm.token_files import read_token_files, write_token_files
+from skumargin.session import checkpoint_root
 
 # Made-up texts: white space of all kinds, marks, special strings, a very long word and text.
 TEXTS = [None, "", " ", "  \n\t ", "a  b", " \n x", "x\u00a0 y", "\u3000 z", "é é.", "Don't. it's  'll", "<|endoftext|> a<|startoftext|>b", "<|ENDOFTEXT|>", "e \u0301x", "3.14,2", "a\x85 b", "ab" * 3000, "word Word, WORD. " * 5000, "same text", "same text"]
@@ -36,6 +38,16 @@ def test_token_counts_and_their_cache(spark):
     assert token_counts(frame(spark, []), path, new_folder(spark, "cache")).count() == 0
 
 
+def test_a_second_count_of_the_same_corpus_encodes_nothing(spark):
+    corpus, cache = new_folder(spark, "corpus"), f"{checkpoint_root(spark)}/token-cache"
+    frame(spark, [*DOCS, (900, "a text of this test alone " * 500)]).write.parquet(f"{corpus}/documents.parquet")
+    first = sorted(document_tokens(spark, corpus).collect())
+    stored = spark.read.parquet(cache).count()
+    assert sorted(document_tokens(spark, corpus).collect()) == first
+    assert spark.read.parquet(cache).count() == stored
+    assert [(r["n_tokens"], r["over_limit"]) for r in first if r["doc_id"] == 900] == [(3001, True)]
+
+
 def test_token_files_round_trip(spark):
     path, start, expected = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 0, []
     for (i, _), x in sorted(zip(DOCS, ids("word_bpe_49k.json")), key=lambda d: d[0][0]):
