@@ -10,6 +10,8 @@ graph as long as it meets vectors within the threshold. Only exact cosines count
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -224,8 +226,9 @@ def similar_vectors(table: DataFrame, cosine: float = 0.95, recall: float = 0.98
     """One row per row of `table`: the id, n_links (other rows with at least this cosine) and component_id (the smallest id links lead to).
 
     Cosines are taken in double precision. Vectors that are null, empty, of
-    length zero, or hold null or non-finite numbers link with nothing; so do
-    those of another size than most. Equal vectors count as one until the end.
+    length zero, or hold null or non-finite numbers link with nothing. Vectors
+    of different sizes never link; each size is searched by itself. Equal
+    vectors count as one until the end. Other columns are ignored.
     Centroids are fitted on `sample` vectors picked by hash; all are indexed.
     `audited` vectors are compared with all others, and where the search found
     less than `recall` of their links it is done again with more overlap and
@@ -237,8 +240,12 @@ def similar_vectors(table: DataFrame, cosine: float = 0.95, recall: float = 0.98
     rows = table.select(F.col(id_col).alias("name"), v.alias("v")).withColumn("norm", norm)
     fits = F.col("norm").isNotNull() & (F.col("norm") > 0) & (F.col("norm") < float("inf"))
     rows = rows.withColumn("v", F.when(fits, F.transform("v", lambda x: x / F.col("norm"))))
-    size = rows.where("v is not null").groupBy(F.size("v").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    rows = stored(rows.select("name", F.when(F.size("v") == (size["d"] if size else 0), F.col("v")).alias("v")).withColumn("id", F.when(F.col("v").isNotNull(), F.xxhash64("v"))), "vectors")
+    rows = stored(rows.select("name", "v").withColumn("id", F.when(F.col("v").isNotNull(), F.xxhash64("v"))), "vectors")
+    sizes = [r["size"] for r in rows.where("v is not null").select(F.size("v").alias("size")).distinct().collect()]
+    if len(sizes) > 1:
+        size = F.coalesce(F.size(vector_col), F.lit(0))
+        alike = [size == k for k in sizes] + [~size.isin(sizes)]
+        return reduce(DataFrame.union, [similar_vectors(table.where(x), cosine, recall, id_col, vector_col, sample, audited) for x in alike])
     vectors = stored(rows.where("id is not null").groupBy("id").agg(F.first("v").alias("v"), F.count("*").alias("copies")), "distinct")
     n = vectors.count()
     if not n:

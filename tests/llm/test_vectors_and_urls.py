@@ -37,6 +37,13 @@ def test_similar_vectors(spark):
     assert similar_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_a_rare_size_link_with_their_own_kind(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [3.0, 0.1]), (4, [1.0, 0.0, 0.0]), (5, [2.0, 0.0, 0.0]), (6, None), (7, [])]
+    table = spark.createDataFrame([(*r, 1, "x") for r in rows], "vec_id long, embedding array<double>, id int, name string")
+    got = {tuple(r) for r in similar_vectors(table).collect()}
+    assert got == {(1, 1, 1), (2, 0, 2), (3, 1, 1), (4, 1, 4), (5, 1, 4), (6, 0, 6), (7, 0, 7)}
+
+
 def test_links_of_a_group_larger_than_many_cells(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "BLOCK", 80)  # a centroid for every 20 vectors
     rng = np.random.default_rng(5)
