@@ -21,7 +21,6 @@ FREQUENT = 1 << 18  # words whose counts every task holds; the others are looked
 OWN_UNITS, ENDINGS = 192, 63  # words with a unit of their own, and units for the others by how they end
 UNSEEN = OWN_UNITS + ENDINGS
 ROUNDS, STEPS = 8, 125  # rounds of learning, and the least steps of a task in each
-ONE_PASS = 4_000_000  # tokens from which on each text is learned from in one round only, not in all
 HELD = 500_000  # tokens that a task learns from at once
 
 
@@ -74,11 +73,10 @@ def _before(units: np.ndarray, stops: np.ndarray) -> np.ndarray:
 def fit_units(model: LogBilinear, coded: DataFrame, total: int) -> None:
     """Fit the model on all texts of `coded` (units: one byte per token), `total` tokens in all.
 
-    In each round every task learns from its texts, starting from the same
-    weights. A weight's new value is the tasks' mean, each counted by how much
+    Each text is learned from in one of the rounds. In each round every task
+    starts from the same weights. A weight's new value is the tasks' mean, each counted by how much
     its texts had to say about that weight, so what only few texts show is kept.
     """
-    shares = ROUNDS if total >= ONE_PASS else 1
     for r in range(ROUNDS):
         start = coded.sparkSession.sparkContext.broadcast(model)
         rate = 0.1 / (1 + 2 * r / ROUNDS)
@@ -99,7 +97,7 @@ def fit_units(model: LogBilinear, coded: DataFrame, total: int) -> None:
             for b in batches:
                 for text in b.column("units").to_pylist():
                     row += 1
-                    if row % shares == r % shares:
+                    if row % ROUNDS == r:
                         held.append(text)
                         size += len(text)
                         if size >= HELD:
