@@ -64,6 +64,40 @@ def test_moves_compare_adjacent_points_only(spark):
     assert got == [(None, None), (None, None), (None, "good"), ("bad", None)]
 
 
+def priced_weeks(spark):
+    history = spark.createDataFrame(
+        [("S", 0, "1/5/2024 (18)", 5.0, 10.0), ("S", 1, "4/5/2024 (18)", None, 12.0), ("S", 2, "soon", 1.0, 9.0), ("T", 0, "1/5/2024 (18)", 1.0, 2.0)],
+        "sku string, sequence int, label string, stock double, price double",
+    )
+    sales = [("S", "2024-04-30", 1), ("S", "2024-05-01", 2), ("S", "2024-05-01", 4), ("S", "2024-05-07", 8), ("S", "2024-05-08", 16), ("S", "2024-05-11", 32), ("U", "2024-05-02", 64)]
+    money = "CAST({} AS DECIMAL(30,10)) AS {}"
+    fact = spark.createDataFrame(sales, "sku string, d string, n int").selectExpr(
+        "sku", "CAST(d AS DATE) AS sale_date", money.format("n", "sku_qty"), money.format("n * 10", "sales_amt"),
+        money.format("1", "extra_freight"), money.format("0", "promo_rebate"),
+    )
+    return history, fact
+
+
+def test_weeks_that_overlap_each_count_their_own_seven_days(spark):
+    history, fact = priced_weeks(spark)
+    weekly = prices.weekly_price_vs_sales(history, fact)
+    got = sorted((r.sku, r.sequence, str(r.week_start), r.price, r.stock, r.units, r.net_sales) for r in weekly.collect())
+    assert got == [
+        ("S", 0, "2024-05-01", 10.0, 5.0, 14.0, 143.0),
+        ("S", 1, "2024-05-04", 12.0, None, 24.0, 242.0),
+        ("T", 0, "2024-05-01", 2.0, 1.0, 0.0, 0.0),
+    ]
+    lift = prices.price_change_sales_lift(weekly, fact).collect()
+    assert [(r.sku, r.old_price, r.new_price, r.units_before, r.units_after) for r in lift] == [("S", 10.0, 12.0, 7.0, 56.0)]
+
+
+def test_weekly_sales_send_no_table_to_every_machine(spark):
+    history, fact = priced_weeks(spark)
+    weekly = prices.weekly_price_vs_sales(history, fact)
+    for report in (weekly, prices.price_change_sales_lift(weekly, fact)):
+        assert "Broadcast" not in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_grid_csv_export_gives_same_history(spark, sf001):
     import tempfile
 
