@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skumargin.operators import approx, models
+from skumargin.operators import approx, models, prices
 from skumargin.plans import detail, reports
 from skumargin.plans.workbook import Workbook
 
@@ -102,3 +102,10 @@ def test_nested_detail_round_trips(spark, sf001):
         total = picked[(picked.sku == r.sku) & picked.is_total]
         assert np.isclose(sum(s.sales_amt for s in days), total.sales_amt.sum())
         assert r.snapshot is not None and r.price_test is not None
+
+
+def test_elasticity_sends_no_priced_weeks_to_every_machine(wb):
+    weekly = prices.weekly_price_vs_sales(wb.price_history(), wb.sales_fact())
+    categories = wb.spark.createDataFrame([("S", "Toys")], "sku string, category string")
+    plan = models.price_elasticity(weekly, categories)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastExchange") <= 1  # the categories only
