@@ -57,6 +57,12 @@ def test_history_merges_labels_and_keeps_last_row(spark):
     assert sorted(tuple(r) for r in merged_again.collect()) == got
 
 
+def test_history_shuffles_rows_of_the_sheet_and_no_points(spark):
+    data = sheet(spark, [(2, "A-UK", None, None, None, None, "5", "9.99", "6", "10.5", "11", None)])
+    plan = prices.price_history(sheet(spark, head_rows()), data)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Aggregate") == 1 and "Window" not in plan
+
+
 def test_moves_compare_adjacent_points_only(spark):
     rows = [("S", 0, "a", 5.0, 10.0), ("S", 1, "b", 4.0, None), ("S", 2, "c", 6.0, 12.0), ("S", 3, "d", 6.0, 11.0)]
     history = spark.createDataFrame(rows, "sku string, sequence int, label string, stock double, price double")
