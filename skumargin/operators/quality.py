@@ -81,18 +81,14 @@ def dimension_conflicts(sources: dict[str, DataFrame]) -> DataFrame:
 def duplicate_sales_lines(raw_sales: DataFrame) -> DataFrame:
     """Groups of sales lines whose every cell but ``row_no`` is the same raw text.
 
-    A first pass counts a 64-bit hash of each line's cells (8 bytes per line
-    shuffled, combined map-side); only lines whose hash occurs twice or more
-    are then grouped exactly on their text. Hash collisions can only add
-    candidates, never merge different lines.
+    Lines are grouped by the SHA-256 digest of their cells, so a shuffle moves
+    the digest, the SKU and the date of a line, and never its other cells.
     """
     cells_cols = [c for c in raw_sales.columns if c != ROW_NO]
-    # Nulls are marked so that (null, 'a') and ('a', null) hash differently.
-    marked = [F.coalesce(F.concat(F.lit("v"), F.col(c)), F.lit("n")) for c in cells_cols]
-    hashed = raw_sales.withColumn("_h", F.xxhash64(*marked))
-    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
-    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
-    groups = candidates.groupBy(*cells_cols).agg(
+    # Each cell goes in with its length, and a null as "-", so that no two different lines read the same.
+    measured = [F.coalesce(F.concat(F.length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in cells_cols]
+    digest = F.unhex(F.sha2(F.concat(*measured), 256)).alias("digest")
+    groups = raw_sales.select(ROW_NO, "sku_code", "sale_date", digest).groupBy("digest", "sku_code", "sale_date").agg(
         F.min(ROW_NO).alias("first_row_no"), F.count(F.lit(1)).cast("bigint").alias("copies")
     )
     return groups.where(F.col("copies") >= 2).select(

@@ -121,6 +121,11 @@ def test_duplicate_lines_and_spellings(wb):
     assert dict(zip(got.first_row_no, got.copies)) == dict(zip(groups["min"], groups["size"]))
 
 
+def test_duplicate_lines_are_found_in_one_shuffle_of_digests(wb):
+    plan = quality.duplicate_sales_lines(wb.raw("platform_sales"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "sales_amt" not in plan.split("Aggregate [digest")[1].split("\n")[0]
+
+
 def test_weekly_price_vs_sales_and_lift(spark, folder, sales):
     weekly = reports.weekly_price_vs_sales(spark, folder).toPandas()
     s = sales.assign(ns=sales.sales_amt + sales.extra_freight - sales.promo_rebate)
