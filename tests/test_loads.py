@@ -34,6 +34,13 @@ def test_lines_are_numbered_over_files_however_they_are_cut(spark):
     assert got[502:] == [(502, "A", "3,5", None), (503, "C", "4", None)]
 
 
+def test_numbering_lines_shuffles_none(spark):
+    folder = write(tempfile.mkdtemp(prefix="csv-"), {"a.csv": "sku\nA\n", "b.csv": "sku\nB\n"})
+    small = spark.newSession()
+    small.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    assert "SortMergeJoin" not in read_csv_sheet(small, folder)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_grid_opens_with_its_header_rows(spark):
     folder = write(tempfile.mkdtemp(prefix="grid-"), {"2.csv": "K2,n2,7\n", "1.csv": ",,1/1/2024\nSKU,No,price\nK1,n1,5\n"})
     head, rows = read_grid_csv(spark, folder)
