@@ -109,3 +109,8 @@ def test_elasticity_sends_no_priced_weeks_to_every_machine(wb):
     categories = wb.spark.createDataFrame([("S", "Toys")], "sku string, category string")
     plan = models.price_elasticity(weekly, categories)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("BroadcastExchange") <= 1  # the categories only
+
+
+def test_detail_joins_written_parts(spark, sf001):
+    files = detail.sku_detail(spark, str(sf001), ["BT00002231-UK"]).inputFiles()
+    assert files and all("/sku-detail-" in f for f in files)
