@@ -10,7 +10,7 @@ from compare import assert_same_rows
 from skumargin.plans import load, reports
 from skumargin.plans.overview import loaded_timeline, overview
 from skumargin.plans.workbook import LoadedWorkbook, Workbook
-from skumargin.session import PART_BYTES, read_in_small_parts
+from skumargin.session import PART_BYTES, SHUFFLE_BYTES, read_in_small_parts
 from skumargin.sources.sheets import read_csv_sheet, read_grid_csv
 
 
@@ -50,6 +50,14 @@ def test_sheets_are_read_in_small_parts_unless_a_size_is_set(spark):
     assert (free.conf.get(PART_BYTES), fixed.conf.get(PART_BYTES)) == ("16m", "1m")
 
 
+def test_shuffles_are_read_in_small_parts_unless_a_size_is_set(spark):
+    free, fixed = spark.newSession(), spark.newSession()
+    fixed.conf.set(SHUFFLE_BYTES, "1m")
+    read_in_small_parts(free)
+    read_in_small_parts(fixed)
+    assert (free.conf.get(SHUFFLE_BYTES), fixed.conf.get(SHUFFLE_BYTES)) == ("16m", "1m")
+
+
 def test_grid_opens_with_its_header_rows(spark):
     folder = write(tempfile.mkdtemp(prefix="grid-"), {"2.csv": "K2,n2,7\n", "1.csv": ",,1/1/2024\nSKU,No,price\nK1,n1,5\n"})
     head, rows = read_grid_csv(spark, folder)
