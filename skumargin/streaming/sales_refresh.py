@@ -3,8 +3,8 @@
 New exports land as files in a landing folder (text cells plus ``row_no``).
 A file-source stream picks them up; each micro-batch is cleaned, its rejected
 lines quarantined, and only the sale months it touches are rewritten:
-``current month rows ∪ new rows``, de-duplicated by ``row_no``, written as a
-new version holding just those months (``skumargin.sources.versions``).
+``current month rows ∪ lines with a new row_no``, written as a new version
+holding just those months (``skumargin.sources.versions``).
 Nothing is overwritten: readers take each month from its latest committed
 version. Because a rewrite is keyed by ``row_no``, replaying a batch after a
 failure gives the same months again rather than adding rows twice; the
@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -55,28 +56,44 @@ def refresh_months(batch: DataFrame, out_dir: str, epoch_id: int, stream: str =
     spark = batch.sparkSession
     table_dir = out_dir + "/sales"
     batch_name = "{}-{}".format(stream or "batch", epoch_id)
-    rejected = rejected_sales(batch).withColumn("batch", F.lit(batch_name))
-    if rejected.take(1):
-        quarantine_version = versions.new_version(spark, out_dir + "/quarantine")
-        versions.write_version(rejected, out_dir + "/quarantine", quarantine_version, partition_by="batch")
-        versions.commit(spark, out_dir + "/quarantine", quarantine_version, full=False, partitions=[batch_name])
-
-    fresh = with_sale_month(clean_sales(batch))
-    months = sorted(r["sale_month"] for r in fresh.select("sale_month").distinct().collect())
-    if months:
-        current = versions.read_partitioned(spark, table_dir, "sale_month", months)
-        merged = fresh if current is None else current.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM")).unionByName(fresh)
-        # One row per line: a replayed batch or a re-sent line is kept once.
-        merged = merged.dropDuplicates([ROW_NO]).hint("rebalance", "sale_month").sortWithinPartitions("sale_month", "sku")
-        version = versions.new_version(spark, table_dir)
-        path = versions.write_version(merged, table_dir, version, partition_by="sale_month")
-        written = spark.read.parquet(path)
-        months_now = written.groupBy(F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
-            F.count(F.lit(1)).alias("n"), F.min("sale_date").cast("string").alias("first"), F.max("sale_date").cast("string").alias("last")
-        )
-        summary = {r["month"]: [r["n"], r["first"], r["last"]] for r in months_now.collect()}
-        versions.commit(spark, table_dir, version, full=False, partitions=months, summary=summary)
-        publish_meta(spark, out_dir, written)
+    rejected = rejected_sales(batch).withColumn("batch", F.lit(batch_name)).persist(StorageLevel.DISK_ONLY)
+    # One row per line, each cell parsed once.
+    fresh = with_sale_month(clean_sales(batch)).dropDuplicates([ROW_NO]).persist(StorageLevel.DISK_ONLY)
+    try:
+        if rejected.take(1):
+            quarantine_version = versions.new_version(spark, out_dir + "/quarantine")
+            versions.write_version(rejected, out_dir + "/quarantine", quarantine_version, partition_by="batch")
+            versions.commit(spark, out_dir + "/quarantine", quarantine_version, full=False, partitions=[batch_name])
+
+        months = sorted(r["sale_month"] for r in fresh.select("sale_month").distinct().collect())
+        if months:
+            current = versions.read_partitioned(spark, table_dir, "sale_month", months)
+            merged = fresh if current is None else with_new_lines(current, fresh)
+            merged = merged.hint("rebalance", "sale_month").sortWithinPartitions("sale_month", "sku")
+            version = versions.new_version(spark, table_dir)
+            path = versions.write_version(merged, table_dir, version, partition_by="sale_month")
+            written = spark.read.parquet(path)
+            months_now = written.groupBy(F.date_format("sale_date", "yyyy-MM").alias("month")).agg(
+                F.count(F.lit(1)).alias("n"), F.min("sale_date").cast("string").alias("first"), F.max("sale_date").cast("string").alias("last")
+            )
+            summary = {r["month"]: [r["n"], r["first"], r["last"]] for r in months_now.collect()}
+            # A month all of whose lines stand in other months has no rows and no folder.
+            versions.commit(spark, table_dir, version, full=False, partitions=sorted(summary), summary=summary)
+            publish_meta(spark, out_dir, written)
+    finally:
+        rejected.unpersist()
+        fresh.unpersist()
+
+
+def with_new_lines(current: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The rows of ``current`` and those lines of ``fresh`` that it lacks.
+
+    A line that was replayed or sent again stays as it is in the table. Only the
+    line numbers of the table are compared, so its rows are not grouped again.
+    """
+    known = current.select(F.col(ROW_NO).alias("_known"))
+    new = fresh.join(known, F.col(ROW_NO).eqNullSafe(F.col("_known")), "left_anti")
+    return current.withColumn("sale_month", F.date_format("sale_date", "yyyy-MM")).unionByName(new)
 
 
 def publish_meta(spark: SparkSession, out_dir: str, written: DataFrame) -> None:

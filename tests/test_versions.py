@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+from pyspark.sql import functions as F
+
 from skumargin.operators.cleanse import clean_sales
 from skumargin.sources import versions
 from skumargin.streaming import sales_refresh, upserts
@@ -54,6 +56,22 @@ def test_refresh_is_idempotent_under_replay(spark, sf001):
     assert meta.sales_rows == want.count() and meta.sku_count == want.select("sku").distinct().count()
 
 
+def test_line_sent_again_for_another_month_stays_where_it_was(spark):
+    out = tempfile.mkdtemp(prefix="refresh-")
+    lines = "row_no bigint, sale_date string, sku_code string, platform_name string"
+    for batch, rows in enumerate([[(1, "2024-01-05", "K1", None)], [(1, "2024-02-05", "K1", None), (2, "2024-01-06", "K2", None)]]):
+        sales_refresh.refresh_months(spark.createDataFrame(rows, lines), out, batch)
+    assert sorted((r.row_no, str(r.sale_date)) for r in sales_refresh.read_sales(spark, out).collect()) == [(1, "2024-01-05"), (2, "2024-01-06")]
+    assert versions.read_current(spark, out + "/meta").first().sales_rows == 2
+
+
+def test_merging_new_lines_groups_no_rows_of_the_table(spark):
+    rows = spark.createDataFrame([(1, "2024-01-05", "K1", None)], "row_no bigint, sale_date string, sku_code string, platform_name string")
+    table = clean_sales(rows).withColumn("sale_month", F.lit("2024-01"))
+    plan = sales_refresh.with_new_lines(table, table)._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+
+
 def test_master_upsert_keeps_rows_that_were_there(spark):
     folder = tempfile.mkdtemp(prefix="master-")
     old = spark.createDataFrame([("A", None, 1.0, 1.0), ("B", None, 2.0, 2.0)], "sku string, first_arrival_date date, cogs double, grade double")
